@@ -24,9 +24,18 @@ VM_ENERGY_COLUMNS = [
 ]
 
 
-def vm_weights(vms: DataFrame, utilisation: DataFrame, servers: DataFrame) -> DataFrame:
-    """Each VM's power factor, weight (cores x pf) and its host's cluster, per day."""
+def vm_weights(
+    vms: DataFrame, utilisation: DataFrame, servers: DataFrame, fill: DataFrame | None = None
+) -> DataFrame:
+    """Each VM's power factor, weight (cores x pf) and its host's cluster, per day.
+
+    ``fill`` optionally supplies a utilisation per month (``fill_month``,
+    ``fill_util``) for VMs without one of their own.
+    """
     withu = attach_utilisation(vms, utilisation, "vm_name")
+    if fill is not None:
+        withu = withu.join(fill, F.trunc(withu["period"], "month") == fill["fill_month"], "left")
+        withu = withu.withColumn("cpu_util", F.coalesce(F.col("cpu_util"), F.col("fill_util")))
     hosts = servers.select(
         F.col("period").alias("_h_period"),
         F.col("servername").alias("_h_name"),

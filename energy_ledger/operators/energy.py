@@ -168,6 +168,7 @@ def server_energy(
     utilisation: DataFrame,
     start: str | None = None,
     end: str | None = None,
+    fill: DataFrame | None = None,
 ) -> DataFrame:
     """Bottom-up daily energy of every named inventory server.
 
@@ -176,6 +177,9 @@ def server_energy(
     inventory is left-joined to the daily means, and utilisation is joined
     only onto rows without a mean (the join condition itself carries
     ``acw IS NULL``, so metered rows pass through unmultiplied).
+
+    ``fill`` optionally supplies a utilisation per month (``fill_month``,
+    ``fill_util``) used where a rated server has none of its own.
     """
     s = _named_servers(servers, start, end)
     daily = _metered_days(daily_power(readings, start, end))
@@ -187,6 +191,9 @@ def server_energy(
         base["acw"].isNull(),
     ]
     joined = base.join(u, cond, "left")
+    if fill is not None:
+        joined = joined.join(fill, F.trunc(joined["period"], "month") == fill["fill_month"], "left")
+        joined = joined.withColumn("cpu_util", F.coalesce(F.col("cpu_util"), F.col("fill_util")))
     measured = F.col("acw").isNotNull()
     return joined.select(
         "period",

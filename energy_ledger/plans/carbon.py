@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from energy_ledger.operators import allocation, emissions, energy, overheads
+from energy_ledger.operators import allocation, emissions, energy, mapping, overheads
 from energy_ledger.session import scratch_path, use_utc
 from energy_ledger.sources.stages import materialise
 from energy_ledger.sources.tables import Tables
@@ -116,3 +116,25 @@ def carbon_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     inputs = ReportInputs.from_tables(Tables(spark, data_dir))
     return run_carbon_report(inputs, scratch_path(spark, "carbon-report"))
+
+
+def methodology_report(inputs: ReportInputs, hardware: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The report as the written methodology describes it.
+
+    Four substitutions on :func:`carbon_report`: rated watts come from the
+    hardware inventory wherever watts are used (including the rated-power
+    shares); missing utilisation is filled with the month's mean, hosts and
+    VMs apart; unclustered hosts split their energy over their own VMs; and
+    emission factors are resolved from candidates by tier hierarchy.
+    """
+    servers = mapping.servers_with_rated_power(inputs.servers, hardware)
+    means = mapping.month_means(inputs.servers, inputs.vms, inputs.utilisation)
+    e = energy.server_energy(
+        servers, inputs.readings, inputs.utilisation, fill=mapping.fill_for(means, "host")
+    )
+    w = allocation.vm_weights(inputs.vms, inputs.utilisation, servers, fill=mapping.fill_for(means, "vm"))
+    v = allocation.allocate_standalone_hosts(e, w)
+    shares = overheads.rated_power_share(servers)
+    pools = overheads.overhead_pools(inputs.dc_meters, overheads.bottom_up_by_type(e), shares)
+    factors = emissions.resolve_emission_factors(candidates).select("country", "loc_m", "mar_m")
+    return report_from_stages(v, pools, factors)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from energy_ledger.plans import analysis_jobs as aj
 from energy_ledger.plans import energy_jobs as ej
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -27,6 +28,30 @@ CASES = [
     ("data_gap", ej.data_gap, ej.DATA_GAP_SQL),
     ("overheads_by_fractions", ej.overheads_by_fractions, ej.OVERHEADS_BY_FRACTIONS_SQL),
     ("overheads_by_instances", ej.overheads_by_instances, ej.OVERHEADS_BY_INSTANCES_SQL),
+    ("rated_power_lookup", aj.rated_power_lookup, aj.RATED_POWER_LOOKUP_SQL),
+    ("impute_utilisation", aj.impute_utilisation, aj.IMPUTE_UTILISATION_SQL),
+    ("drop_infrastructure_services", aj.drop_infrastructure_services, aj.DROP_INFRASTRUCTURE_SERVICES_SQL),
+    ("estate_map", aj.estate_map, aj.ESTATE_MAP_SQL),
+    ("resolve_emission_factors", aj.resolve_emission_factors, aj.RESOLVE_EMISSION_FACTORS_SQL),
+    ("service_energy_split", aj.service_energy_split, aj.SERVICE_ENERGY_SPLIT_SQL),
+    ("energy_by_period", aj.energy_by_period, aj.ENERGY_BY_PERIOD_SQL),
+    ("emissions_by_dimension", aj.emissions_by_dimension, aj.EMISSIONS_BY_DIMENSION_SQL),
+    ("top_emitting_workloads", aj.top_emitting_workloads, aj.TOP_EMITTING_WORKLOADS_SQL),
+    ("app_carbon_report", aj.app_carbon_report, aj.APP_CARBON_REPORT_SQL),
+    ("app_carbon_by_instances", aj.app_carbon_by_instances, aj.APP_CARBON_BY_INSTANCES_SQL),
+    ("metering_coverage", aj.metering_coverage, aj.METERING_COVERAGE_SQL),
+    ("dc_energy_balance", aj.dc_energy_balance, aj.DC_ENERGY_BALANCE_SQL),
+    ("poll_completeness", aj.poll_completeness, aj.POLL_COMPLETENESS_SQL),
+    ("duplicate_readings", aj.duplicate_readings, aj.DUPLICATE_READINGS_SQL),
+    ("unknown_reading_servers", aj.unknown_reading_servers, aj.UNKNOWN_READING_SERVERS_SQL),
+    ("utilisation_quality", aj.utilisation_quality, aj.UTILISATION_QUALITY_SQL),
+    ("server_churn", aj.server_churn, aj.SERVER_CHURN_SQL),
+    ("vm_placement_conflicts", aj.vm_placement_conflicts, aj.VM_PLACEMENT_CONFLICTS_SQL),
+    ("pool_precondition_violations", aj.pool_precondition_violations, aj.POOL_PRECONDITION_VIOLATIONS_SQL),
+    ("emission_factor_coverage", aj.emission_factor_coverage, aj.EMISSION_FACTOR_COVERAGE_SQL),
+    ("cluster_energy_balance", aj.cluster_energy_balance, aj.CLUSTER_ENERGY_BALANCE_SQL),
+    ("power_factor_check", aj.power_factor_check, aj.POWER_FACTOR_CHECK_SQL),
+    ("hourly_power_profile", aj.hourly_power_profile, aj.HOURLY_POWER_PROFILE_SQL),
 ]
 
 
