@@ -5,6 +5,7 @@ import os
 import pytest
 
 from energy_ledger.plans import analysis_jobs as aj
+from energy_ledger.plans import collector_jobs as cj
 from energy_ledger.plans import energy_jobs as ej
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -69,3 +70,26 @@ def test_job_matches_sql(spark, data_dir, name, job, sql):
     cols, expected = duckdb_rows(data_dir, sql)
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+COLLECTOR_CASES = [
+    ("inventory_records", cj.inventory_records, cj.INVENTORY_RECORDS_SQL),
+    ("live_servers", cj.live_servers, cj.LIVE_SERVERS_SQL),
+    ("classify_servers", cj.classify_servers, cj.CLASSIFY_SERVERS_SQL),
+    ("vm_service_records", cj.vm_service_records, cj.VM_SERVICE_RECORDS_SQL),
+    ("device_records", cj.device_records, cj.DEVICE_RECORDS_SQL),
+    ("host_devices", cj.host_devices, cj.HOST_DEVICES_SQL),
+    ("inventory_refresh", cj.inventory_refresh, cj.INVENTORY_REFRESH_SQL),
+    ("vendor_skip_report", cj.vendor_skip_report, cj.VENDOR_SKIP_REPORT_SQL),
+    ("poll_failures", cj.poll_failures, cj.POLL_FAILURES_SQL),
+    ("poll_failure_summary", cj.poll_failure_summary, cj.POLL_FAILURE_SUMMARY_SQL),
+    ("power_poll_collect", cj.power_poll_collect, cj.POWER_POLL_COLLECT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", COLLECTOR_CASES, ids=[c[0] for c in COLLECTOR_CASES])
+def test_collector_job_matches_sql(spark, data_dir, name, job, sql):
+    df = job(spark, data_dir)
+    cols, expected = duckdb_rows(data_dir, sql)
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
