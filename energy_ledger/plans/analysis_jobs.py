@@ -604,3 +604,11 @@ HOURLY_POWER_PROFILE_SQL = rounded_select(
     [("hour", "timestamp"), ("datacenter", "string"), ("type", "string"), ("readings", "bigint"),
      ("servers", "bigint"), ("avg_watts", "double"), ("max_watts", "double")],
 )
+
+
+def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server and day, readings that landed after their day had closed (no allowance)."""
+    from energy_ledger.operators.lateness import late_readings as late, with_landing_position
+
+    t = _tables(spark, data_dir)
+    return rounded(late(with_landing_position(t.power_readings)))
