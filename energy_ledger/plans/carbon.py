@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from energy_ledger.operators import allocation, emissions, energy, mapping, overheads
 from energy_ledger.session import scratch_path, use_utc
-from energy_ledger.sources.stages import materialise
+from energy_ledger.sources.stages import materialise, read_stage
 from energy_ledger.sources.tables import Tables
 
 
@@ -97,18 +97,19 @@ def run_carbon_report(
     day only. Returns the report read back from storage.
     """
     i = inputs.restricted(start, end)
-    e = materialise(
-        energy.server_energy(i.servers, i.readings, i.utilisation),
-        os.path.join(out_dir, "server_energy"),
-    )
+    days = energy.period_range(F.col("period"), start, end)
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return materialise(df, os.path.join(out_dir, name), where=days)
+
+    e = stage(energy.server_energy(i.servers, i.readings, i.utilisation), "server_energy")
     w = allocation.vm_weights(i.vms, i.utilisation, i.servers)
-    v = materialise(allocation.allocate_to_vms(e, w), os.path.join(out_dir, "vm_energy"))
-    shares = materialise(overheads.rated_power_share(i.servers), os.path.join(out_dir, "dc_power_split"))
-    pools = materialise(
-        overheads.overhead_pools(i.dc_meters, overheads.bottom_up_by_type(e), shares),
-        os.path.join(out_dir, "overhead_pools"),
-    )
-    return materialise(report_from_stages(v, pools, i.factors), os.path.join(out_dir, "carbon_report"))
+    v = stage(allocation.allocate_to_vms(e, w), "vm_energy")
+    shares = stage(overheads.rated_power_share(i.servers), "dc_power_split")
+    pools = stage(overheads.overhead_pools(i.dc_meters, overheads.bottom_up_by_type(e), shares), "overhead_pools")
+    report = stage(report_from_stages(v, pools, i.factors), "carbon_report")
+    return report if days is None else read_stage(report.sparkSession, os.path.join(out_dir, "carbon_report"),
+                                                   report.schema)
 
 
 def carbon_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
