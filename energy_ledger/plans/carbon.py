@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from energy_ledger.operators import allocation, emissions, energy, mapping, overheads
-from energy_ledger.session import scratch_path, use_utc
+from energy_ledger.session import scratch_path, shared_table, use_utc
 from energy_ledger.sources.stages import materialise, read_stage
 from energy_ledger.sources.tables import Tables
 
@@ -73,10 +73,20 @@ def report_from_stages(vm_energy: DataFrame, pools: DataFrame, factors: DataFram
     return emissions.emissions(apportioned).select(*emissions.REPORT_COLUMNS)
 
 
-def carbon_report(inputs: ReportInputs, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Daily energy and CO2e per VM or host, as one lazy plan."""
+def carbon_report(
+    inputs: ReportInputs, start: str | None = None, end: str | None = None, reuse_energy: bool = True
+) -> DataFrame:
+    """Daily energy and CO2e per VM or host.
+
+    Bottom-up energy feeds the VM split (twice) and the overhead pools, so
+    with ``reuse_energy`` it is computed once into a table in the shared
+    checkpoint folder; the rest stays one lazy plan. Without it the whole
+    report is lazy and the readings are aggregated once per branch.
+    """
     i = inputs.restricted(start, end)
     e = energy.server_energy(i.servers, i.readings, i.utilisation)
+    if reuse_energy:
+        e = shared_table(e, "server-energy")
     w = allocation.vm_weights(i.vms, i.utilisation, i.servers)
     v = allocation.allocate_to_vms(e, w)
     shares = overheads.rated_power_share(i.servers)
@@ -130,9 +140,9 @@ def methodology_report(inputs: ReportInputs, hardware: DataFrame, candidates: Da
     """
     servers = mapping.servers_with_rated_power(inputs.servers, hardware)
     means = mapping.month_means(inputs.servers, inputs.vms, inputs.utilisation)
-    e = energy.server_energy(
+    e = shared_table(energy.server_energy(
         servers, inputs.readings, inputs.utilisation, fill=mapping.fill_for(means, "host")
-    )
+    ), "server-energy")
     w = allocation.vm_weights(inputs.vms, inputs.utilisation, servers, fill=mapping.fill_for(means, "vm"))
     v = allocation.allocate_standalone_hosts(e, w)
     shares = overheads.rated_power_share(servers)

@@ -62,3 +62,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's output."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+
+def shared_table(df, name: str):
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder; read it back.
+
+    Used where one intermediate feeds several branches of a plan that the
+    optimizer would otherwise recompute (each branch gets different pushed
+    filters, so their shuffles are not reused). Writing a table computes the
+    plan once (a reliable RDD checkpoint would compute it twice), cuts the
+    lineage, and a lost executor re-reads the files instead of recomputing.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
