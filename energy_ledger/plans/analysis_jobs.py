@@ -612,3 +612,71 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = _tables(spark, data_dir)
     return rounded(late(with_landing_position(t.power_readings)))
+
+
+def _methodology_sql() -> str:
+    from energy_ledger.plans.sql_parts import CTES
+
+    def on_rated(name: str) -> str:
+        return CTES[name].replace("server_inventory", "rated_servers")
+
+    resolved = RESOLVE_EMISSION_FACTORS_SQL
+    parts = [
+        ("rated_servers", """
+            SELECT s.period, s.clustername, s.servername, s.type, s.datacenter, s.locationname,
+                   COALESCE(h.max_watts, s.watts) AS watts
+            FROM server_inventory s
+            LEFT JOIN (SELECT servername, MAX(max_watts) AS max_watts FROM hardware_inventory
+                       WHERE servername IS NOT NULL GROUP BY 1) h ON h.servername = s.servername"""),
+        ("fill", MONTH_MEANS_SQL),
+        ("daily_power", CTES["daily_power"]),
+        ("actual_energy", on_rated("actual_energy")),
+        ("unmetered_servers", on_rated("unmetered_servers")),
+        ("rated_energy", f"""
+            SELECT s.period, 'rated' AS origin, s.datacenter, s.type, s.clustername, s.servername,
+                   s.locationname, s.watts AS acw, CAST(0.0 AS DOUBLE) AS mm,
+                   {pf_sql('COALESCE(u.cpu_util, f.v)')} * s.watts * 1440 / 60 / 1000000 AS bup
+            FROM unmetered_servers s
+            LEFT JOIN cpu_utilisation u
+              ON u.servername = s.servername AND {month('u.period')} = {month('s.period')}
+            LEFT JOIN fill f ON f.kind = 'host' AND f.m = {month('s.period')}"""),
+        ("server_energy", CTES["server_energy"]),
+        ("vm_weights", f"""
+            SELECT v.period, v.servername, v.vm_name, h.clustername, v.cpu_cores,
+                   COALESCE(u.cpu_util, f.v) AS cpu_util,
+                   {pf_sql('COALESCE(u.cpu_util, f.v)')} AS pf,
+                   v.cpu_cores * {pf_sql('COALESCE(u.cpu_util, f.v)')} AS weight
+            FROM vm_inventory v
+            LEFT JOIN cpu_utilisation u
+              ON u.servername = v.vm_name AND {month('u.period')} = {month('v.period')}
+            LEFT JOIN fill f ON f.kind = 'vm' AND f.m = {month('v.period')}
+            LEFT JOIN rated_servers h ON h.period = v.period AND h.servername = v.servername"""),
+        ("cluster_totals", CTES["cluster_totals"]),
+        ("vm_energy", CTES["vm_energy"]),
+        ("allocated", """
+            SELECT * FROM vm_energy WHERE clustername IS NOT NULL
+            UNION ALL
+            SELECT p.period, p.datacenter, p.type, p.clustername, p.servername, p.locationname,
+                   CASE WHEN COALESCE(h.host_pf, 0) <> 0 THEN w.vm_name END AS vm_name,
+                   CASE WHEN COALESCE(h.host_pf, 0) <> 0 THEN p.bup * w.weight / h.host_pf ELSE p.bup END
+                     AS bup
+            FROM server_energy p
+            LEFT JOIN (SELECT period, servername, SUM(weight) AS host_pf FROM vm_weights GROUP BY 1, 2) h
+              ON h.period = p.period AND h.servername = p.servername
+            LEFT JOIN vm_weights w
+              ON COALESCE(h.host_pf, 0) <> 0 AND w.period = p.period AND w.servername = p.servername
+            WHERE p.clustername IS NULL"""),
+        ("dc_power_split", on_rated("dc_power_split")),
+        ("bottom_up_by_type", CTES["bottom_up_by_type"]),
+        ("overhead_pools", CTES["overhead_pools"]),
+        ("resolved", f"SELECT country, loc_m, mar_m FROM ({resolved}) r"),
+        ("report", CTES["carbon_report"].replace("FROM vm_energy v", "FROM allocated v").replace(
+            "LEFT JOIN emission_factors e", "LEFT JOIN resolved e")),
+    ]
+    body = "WITH " + ",\n".join(f"{n} AS ({q})" for n, q in parts) + "\nSELECT * FROM report"
+    from energy_ledger.plans.energy_jobs import REPORT_COLS
+
+    return rounded_select(body, REPORT_COLS)
+
+
+CARBON_REPORT_METHODOLOGY_SQL = _methodology_sql()

@@ -53,6 +53,7 @@ CASES = [
     ("cluster_energy_balance", aj.cluster_energy_balance, aj.CLUSTER_ENERGY_BALANCE_SQL),
     ("power_factor_check", aj.power_factor_check, aj.POWER_FACTOR_CHECK_SQL),
     ("hourly_power_profile", aj.hourly_power_profile, aj.HOURLY_POWER_PROFILE_SQL),
+    ("carbon_report_methodology", aj.carbon_report_methodology, aj.CARBON_REPORT_METHODOLOGY_SQL),
 ]
 
 
