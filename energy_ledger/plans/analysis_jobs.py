@@ -55,7 +55,7 @@ def drop_infrastructure_services(spark: SparkSession, data_dir: str) -> DataFram
 def estate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hardware, hosts, VMs and application instances mapped per day."""
     t = _tables(spark, data_dir)
-    return mapping.estate_map(t.server_inventory, t.vm_inventory, t.hardware_inventory, t.app_instances)
+    return mapping.map_estate(t.server_inventory, t.vm_inventory, t.hardware_inventory, t.app_instances)
 
 
 def resolve_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def start_poll_stream(
         ).select(F.col("period").alias("_period"), F.col("servername").alias("_host")).distinct()
         cond = [F.to_date(batch["polled_at"]) == hosts["_period"], batch["hostname"] == hosts["_host"]]
         counted = batch.join(hosts, cond, "left_semi")
-        telemetry.power_metrics(counted).write.mode("overwrite").parquet(_batch_dir(sink, "readings", batch_id))
+        telemetry.extract_power_metrics(counted).write.mode("overwrite").parquet(_batch_dir(sink, "readings", batch_id))
         telemetry.poll_failures(counted).write.mode("overwrite").parquet(_batch_dir(sink, "failures", batch_id))
 
     return _run(responses, handle, checkpoint, available_now, interval)
