@@ -222,3 +222,36 @@ def interval_energy(readings: DataFrame, start: str | None = None, end: str | No
         F.sum(F.when(both, energy)).alias("energy"),
         F.sum(F.when(both, F.col("intervalinmin"))).alias("minutes"),
     )
+
+
+def measured_energy_methods(servers: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per metered inventory server and day: the report's energy against observed energy.
+
+    The report stretches the mean reported watts to 24 hours; observed
+    energy sums watts x interval over the readings actually received. Their
+    difference shows how much missing polls (which the mean hides) or extra
+    polls (which the mean ignores) move the figure. Both come from one
+    aggregation of the readings. ``datacenter`` is the smallest of the
+    server's snapshot rows that day.
+    """
+    both = F.col("averageconsumedwatts").isNotNull() & F.col("intervalinmin").isNotNull()
+    observed = F.col("averageconsumedwatts") * F.col("intervalinmin") / F.lit(60.0) * F.lit(0.000001)
+    g = readings.filter(F.col("servername").isNotNull()).groupBy(
+        F.to_date("ts").alias("period"), "servername"
+    ).agg(
+        F.avg("averageconsumedwatts").alias("acw"),
+        F.sum(F.when(both, observed)).alias("observed"),
+        F.sum(F.when(both, F.col("intervalinmin"))).alias("minutes"),
+    ).filter(F.col("acw").isNotNull())
+    inv = servers.filter(F.col("servername").isNotNull()).groupBy("period", "servername").agg(
+        F.min("datacenter").alias("datacenter")
+    )
+    j = g.join(inv, ["period", "servername"], "inner")
+    bup = mwh_per_day(F.col("acw"))
+    return j.select(
+        "period", "servername", "datacenter",
+        bup.alias("bup"),
+        "observed", "minutes",
+        (bup - F.col("observed")).alias("difference"),
+        F.try_divide(F.col("observed"), bup).alias("ratio"),
+    )

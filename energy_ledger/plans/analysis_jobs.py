@@ -22,7 +22,14 @@ from energy_ledger.operators import (
 from energy_ledger.operators.emissions import LOCATION_TIERS, MARKET_TIERS
 from energy_ledger.plans.carbon import ReportInputs, methodology_report
 from energy_ledger.plans.common import rounded
-from energy_ledger.plans.energy_jobs import GAP_SQL, PLACED_INSTANCES_SQL, _energy, _tables, _weights, report_rows
+from energy_ledger.plans.energy_jobs import (
+    GAP_SQL,
+    PLACED_INSTANCES_SQL,
+    bottom_up_energy,
+    report_rows,
+    tables_for,
+    vm_weight_rows,
+)
 from energy_ledger.plans.sql_parts import month, pf_sql, rounded_select, utc_date, with_ctes
 from energy_ledger.sources.tables import Tables
 
@@ -37,43 +44,43 @@ def _split(t: Tables) -> DataFrame:
 
 def rated_power_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot watts against the hardware inventory's maximum rated watts."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(mapping.rated_power_lookup(t.server_inventory, t.hardware_inventory))
 
 
 def impute_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-month utilisation with gaps filled by the month mean, flagged."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(mapping.impute_utilisation(t.server_inventory, t.vm_inventory, t.cpu_utilisation))
 
 
 def drop_infrastructure_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application instances without hypervisor agents on workloads that run other services."""
-    return mapping.drop_infrastructure_services(_tables(spark, data_dir).app_instances)
+    return mapping.drop_infrastructure_services(tables_for(spark, data_dir).app_instances)
 
 
 def estate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hardware, hosts, VMs and application instances mapped per day."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return mapping.map_estate(t.server_inventory, t.vm_inventory, t.hardware_inventory, t.app_instances)
 
 
 def resolve_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best location- and market-based factor per country by tier hierarchy."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(emissions.resolve_emission_factors(t.factor_candidates))
 
 
 def carbon_report_methodology(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carbon report with the methodology's four refinements."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     report = methodology_report(ReportInputs.from_tables(t), t.hardware_inventory, t.factor_candidates)
     return rounded(report)
 
 
 def service_energy_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report row divided equally among the services on its workload."""
-    return rounded(_split(_tables(spark, data_dir)))
+    return rounded(_split(tables_for(spark, data_dir)))
 
 
 # --- report roll-ups -----------------------------------------------------------
@@ -81,28 +88,28 @@ def service_energy_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report totals by day, week, month and year per data centre and type."""
-    return rounded(reporting.energy_by_period(report_rows(_tables(spark, data_dir))))
+    return rounded(reporting.energy_by_period(report_rows(tables_for(spark, data_dir))))
 
 
 def emissions_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals by data centre, type, cluster and server, with subtotals."""
-    return rounded(reporting.emissions_by(report_rows(_tables(spark, data_dir))))
+    return rounded(reporting.emissions_by(report_rows(tables_for(spark, data_dir))))
 
 
 def top_emitting_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten report rows with the most energy per data-centre day."""
-    return rounded(reporting.top_workloads(report_rows(_tables(spark, data_dir))))
+    return rounded(reporting.top_workloads(report_rows(tables_for(spark, data_dir))))
 
 
 def app_carbon_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy and emissions per application and data-centre day."""
-    return rounded(reporting.app_carbon(_split(_tables(spark, data_dir))))
+    return rounded(reporting.app_carbon(_split(tables_for(spark, data_dir))))
 
 
 def app_carbon_by_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: bottom-up energy plus overheads apportioned by instance count."""
-    t = _tables(spark, data_dir)
-    gap = overheads.data_gap_detail(t.dc_meters, _energy(t))
+    t = tables_for(spark, data_dir)
+    gap = overheads.data_gap_detail(t.dc_meters, bottom_up_energy(t))
     placement = overheads.workload_placement(t.server_inventory, t.vm_inventory)
     by_inst = overheads.overheads_by_instances(gap, placement, t.app_instances)
     return rounded(
@@ -115,65 +122,65 @@ def app_carbon_by_instances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metering_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered versus rated servers and energy per data-centre day."""
-    return rounded(quality.metering_coverage(_energy(_tables(spark, data_dir))))
+    return rounded(quality.metering_coverage(bottom_up_energy(tables_for(spark, data_dir))))
 
 
 def dc_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported energy per data-centre day against the meters."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(quality.dc_energy_balance(t.server_inventory, t.dc_meters, report_rows(t)))
 
 
 def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls received per metered server-day against the 72 expected."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(quality.poll_completeness(t.power_readings, t.server_inventory))
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings written more than once."""
-    return rounded(quality.duplicate_readings(_tables(spark, data_dir).power_readings))
+    return rounded(quality.duplicate_readings(tables_for(spark, data_dir).power_readings))
 
 
 def unknown_reading_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading groups for servers missing from that day's inventory, with a near match."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return quality.unknown_reading_servers(t.power_readings, t.server_inventory)
 
 
 def utilisation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, stale, doubled, NULL and out-of-range utilisation per day and kind."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return quality.utilisation_quality(t.server_inventory, t.vm_inventory, t.cpu_utilisation)
 
 
 def server_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts and VMs added or removed since the previous snapshot day."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return quality.server_churn(t.server_inventory, t.vm_inventory)
 
 
 def vm_placement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """VMs on several hosts, or on hosts missing from the server snapshot."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return quality.vm_placement_conflicts(t.vm_inventory, t.server_inventory)
 
 
 def pool_precondition_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory patterns that duplicate report rows or move energy between pools."""
-    return quality.pool_precondition_violations(_tables(spark, data_dir).server_inventory)
+    return quality.pool_precondition_violations(tables_for(spark, data_dir).server_inventory)
 
 
 def emission_factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-centre locations without an emission factor and their energy."""
-    t = _tables(spark, data_dir)
-    return rounded(quality.emission_factor_coverage(t.server_inventory, t.emission_factors, _energy(t)))
+    t = tables_for(spark, data_dir)
+    return rounded(quality.emission_factor_coverage(t.server_inventory, t.emission_factors, bottom_up_energy(t)))
 
 
 def cluster_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster and day: host energy against energy handed to VMs."""
-    t = _tables(spark, data_dir)
-    e, w = _energy(t), _weights(t)
+    t = tables_for(spark, data_dir)
+    e, w = bottom_up_energy(t), vm_weight_rows(t)
     totals = allocation.cluster_totals(e, w)
     vm = allocation.allocate_to_vms(e, w, totals)
     return rounded(quality.cluster_energy_balance(e, w, totals, vm))
@@ -181,7 +188,7 @@ def cluster_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_factor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured over rated watts of metered servers per power-factor band."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     daily = energy.daily_power(t.power_readings)
     return rounded(quality.power_factor_check(t.server_inventory, daily, t.cpu_utilisation))
 
@@ -191,19 +198,19 @@ def power_factor_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_power_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly power per data centre and type from inventory servers' readings."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(profiles.hourly_power_profile(t.power_readings, t.server_inventory))
 
 
 def approx_power_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of average watts per data centre, type and day."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return profiles.approx_power_percentiles(t.power_readings, t.server_inventory)
 
 
 def approx_reporting_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting servers per UTC hour."""
-    return profiles.approx_reporting_servers(_tables(spark, data_dir).power_readings)
+    return profiles.approx_reporting_servers(tables_for(spark, data_dir).power_readings)
 
 
 # --- SQL statements of the results above ------------------------------------------
@@ -610,7 +617,7 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and day, readings that landed after their day had closed (no allowance)."""
     from energy_ledger.operators.lateness import late_readings as late, with_landing_position
 
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(late(with_landing_position(t.power_readings)))
 
 
@@ -680,3 +687,29 @@ def _methodology_sql() -> str:
 
 
 CARBON_REPORT_METHODOLOGY_SQL = _methodology_sql()
+
+
+def energy_method_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metered server and day: the report's stretched-mean energy against observed interval energy."""
+    t = tables_for(spark, data_dir)
+    return rounded(energy.measured_energy_methods(t.server_inventory, t.power_readings))
+
+
+ENERGY_METHOD_GAP_SQL = rounded_select(
+    f"""
+    SELECT g.period, g.servername, i.datacenter, g.acw * 1440 / 60 / 1000000 AS bup, g.observed, g.minutes,
+           g.acw * 1440 / 60 / 1000000 - g.observed AS difference,
+           g.observed / NULLIF(g.acw * 1440 / 60 / 1000000, 0) AS ratio
+    FROM (SELECT {utc_date('ts')} AS period, servername, AVG(averageconsumedwatts) AS acw,
+                 SUM(CASE WHEN averageconsumedwatts IS NOT NULL AND intervalinmin IS NOT NULL
+                          THEN averageconsumedwatts * intervalinmin / 60 * 0.000001 END) AS observed,
+                 SUM(CASE WHEN averageconsumedwatts IS NOT NULL AND intervalinmin IS NOT NULL
+                          THEN intervalinmin END) AS minutes
+          FROM power_readings WHERE servername IS NOT NULL GROUP BY 1, 2) g
+    JOIN (SELECT period, servername, MIN(datacenter) AS datacenter FROM server_inventory
+          WHERE servername IS NOT NULL GROUP BY 1, 2) i
+      ON i.period = g.period AND i.servername = g.servername
+    WHERE g.acw IS NOT NULL""",
+    [("period", "date"), ("servername", "string"), ("datacenter", "string"), ("bup", "double"),
+     ("observed", "double"), ("minutes", "double"), ("difference", "double"), ("ratio", "double")],
+)

@@ -20,16 +20,19 @@ from energy_ledger.session import scratch_path, use_utc
 from energy_ledger.sources.tables import Tables
 
 
-def _tables(spark: SparkSession, data_dir: str) -> Tables:
+def tables_for(spark: SparkSession, data_dir: str) -> Tables:
+    """The input tables of ``data_dir``, with the session zone pinned to UTC."""
     use_utc(spark)
     return Tables(spark, data_dir)
 
 
-def _energy(t: Tables) -> DataFrame:
+def bottom_up_energy(t: Tables) -> DataFrame:
+    """Bottom-up server energy of every inventory day (lazy)."""
     return energy.server_energy(t.server_inventory, t.power_readings, t.cpu_utilisation)
 
 
-def _weights(t: Tables) -> DataFrame:
+def vm_weight_rows(t: Tables) -> DataFrame:
+    """VM weights of every inventory day (lazy)."""
     return allocation.vm_weights(t.vm_inventory, t.cpu_utilisation, t.server_inventory)
 
 
@@ -42,7 +45,7 @@ ENERGY_COLS = [
 
 def power_factor_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power factor of every utilisation row."""
-    u = _tables(spark, data_dir).cpu_utilisation
+    u = tables_for(spark, data_dir).cpu_utilisation
     return rounded(u.select("period", "servername", "cpu_util", power_factor("cpu_util").alias("pf")))
 
 
@@ -54,7 +57,7 @@ POWER_FACTOR_BANDS_SQL = rounded_select(
 
 def daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean average watts, minutes measured and reading count per server and UTC day."""
-    return rounded(energy.daily_power(_tables(spark, data_dir).power_readings))
+    return rounded(energy.daily_power(tables_for(spark, data_dir).power_readings))
 
 
 DAILY_POWER_SQL = rounded_select(
@@ -66,7 +69,7 @@ DAILY_POWER_SQL = rounded_select(
 
 def actual_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured daily energy of inventory servers with readings that day."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(energy.actual_energy(t.server_inventory, energy.daily_power(t.power_readings)))
 
 
@@ -75,7 +78,7 @@ ACTUAL_ENERGY_SQL = rounded_select(with_ctes(["actual_energy"], "SELECT * FROM a
 
 def unmetered_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory rows without measured energy that day."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(energy.unmetered_servers(t.server_inventory, energy.daily_power(t.power_readings)))
 
 
@@ -88,7 +91,7 @@ UNMETERED_SERVERS_SQL = rounded_select(
 
 def utilisation_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-month CPU utilisation of every host and VM snapshot row."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     return rounded(energy.utilisation_match(t.server_inventory, t.vm_inventory, t.cpu_utilisation))
 
 
@@ -106,7 +109,7 @@ UTILISATION_MATCH_SQL = rounded_select(
 
 def rated_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated-power estimate of each unmetered server."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     unmetered = energy.unmetered_servers(t.server_inventory, energy.daily_power(t.power_readings))
     return rounded(energy.rated_energy(unmetered, t.cpu_utilisation))
 
@@ -116,7 +119,7 @@ RATED_ENERGY_SQL = rounded_select(with_ctes(["rated_energy"], "SELECT * FROM rat
 
 def server_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bottom-up daily energy of every named inventory server."""
-    return rounded(_energy(_tables(spark, data_dir)))
+    return rounded(bottom_up_energy(tables_for(spark, data_dir)))
 
 
 SERVER_ENERGY_SQL = rounded_select(with_ctes(["server_energy"], "SELECT * FROM server_energy"), ENERGY_COLS)
@@ -124,7 +127,7 @@ SERVER_ENERGY_SQL = rounded_select(with_ctes(["server_energy"], "SELECT * FROM s
 
 def interval_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed energy (watts x interval) per server and UTC day."""
-    return rounded(energy.interval_energy(_tables(spark, data_dir).power_readings))
+    return rounded(energy.interval_energy(tables_for(spark, data_dir).power_readings))
 
 
 INTERVAL_ENERGY_SQL = rounded_select(
@@ -141,7 +144,7 @@ INTERVAL_ENERGY_SQL = rounded_select(
 
 def vm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each VM's power factor, weight and host cluster per day."""
-    return rounded(_weights(_tables(spark, data_dir)))
+    return rounded(vm_weight_rows(tables_for(spark, data_dir)))
 
 
 VM_WEIGHTS_SQL = rounded_select(
@@ -153,8 +156,8 @@ VM_WEIGHTS_SQL = rounded_select(
 
 def cluster_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled host energy and total VM weight per cluster and day."""
-    t = _tables(spark, data_dir)
-    return rounded(allocation.cluster_totals(_energy(t), _weights(t)))
+    t = tables_for(spark, data_dir)
+    return rounded(allocation.cluster_totals(bottom_up_energy(t), vm_weight_rows(t)))
 
 
 CLUSTER_TOTALS_SQL = rounded_select(
@@ -170,8 +173,8 @@ VM_ENERGY_COLS = [
 
 def vm_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host energy expanded to VMs: clusters split by weight, other hosts unchanged."""
-    t = _tables(spark, data_dir)
-    return rounded(allocation.allocate_to_vms(_energy(t), _weights(t)))
+    t = tables_for(spark, data_dir)
+    return rounded(allocation.allocate_to_vms(bottom_up_energy(t), vm_weight_rows(t)))
 
 
 VM_ENERGY_SQL = rounded_select(with_ctes(["vm_energy"], "SELECT * FROM vm_energy"), VM_ENERGY_COLS)
@@ -179,8 +182,8 @@ VM_ENERGY_SQL = rounded_select(with_ctes(["vm_energy"], "SELECT * FROM vm_energy
 
 def allocate_standalone_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """VM energy where unclustered hosts also split their energy over their own VMs."""
-    t = _tables(spark, data_dir)
-    return rounded(allocation.allocate_standalone_hosts(_energy(t), _weights(t)))
+    t = tables_for(spark, data_dir)
+    return rounded(allocation.allocate_standalone_hosts(bottom_up_energy(t), vm_weight_rows(t)))
 
 
 ALLOCATE_STANDALONE_HOSTS_SQL = rounded_select(
@@ -202,7 +205,7 @@ ALLOCATE_STANDALONE_HOSTS_SQL = rounded_select(
 
 def dc_power_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated watts per data centre, day and type, and the type's share."""
-    return rounded(overheads.rated_power_share(_tables(spark, data_dir).server_inventory))
+    return rounded(overheads.rated_power_share(tables_for(spark, data_dir).server_inventory))
 
 
 DC_POWER_SPLIT_SQL = rounded_select(
@@ -214,7 +217,7 @@ DC_POWER_SPLIT_SQL = rounded_select(
 
 def bottom_up_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host bottom-up energy per data centre, type and location for each day."""
-    return rounded(overheads.bottom_up_by_type(_energy(_tables(spark, data_dir))))
+    return rounded(overheads.bottom_up_by_type(bottom_up_energy(tables_for(spark, data_dir))))
 
 
 BOTTOM_UP_BY_TYPE_SQL = rounded_select(
@@ -226,8 +229,8 @@ BOTTOM_UP_BY_TYPE_SQL = rounded_select(
 
 def overhead_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building energy and IT gap to apportion per metered data-centre day and type."""
-    t = _tables(spark, data_dir)
-    e = _energy(t)
+    t = tables_for(spark, data_dir)
+    e = bottom_up_energy(t)
     pools = overheads.overhead_pools(
         t.dc_meters, overheads.bottom_up_by_type(e), overheads.rated_power_share(t.server_inventory)
     )
@@ -249,7 +252,7 @@ REPORT_COLS = VM_ENERGY_COLS + [
 
 def carbon_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carbon report for every inventory day, with its stages written by day."""
-    t = _tables(spark, data_dir)
+    t = tables_for(spark, data_dir)
     report = run_carbon_report(ReportInputs.from_tables(t), scratch_path(spark, "carbon-report"))
     return rounded(report)
 
@@ -264,8 +267,8 @@ CARBON_REPORT_SQL = rounded_select(with_ctes(["carbon_report"], "SELECT * FROM c
 
 def data_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered IT energy minus the bottom-up estimate, with coverage, per data-centre day."""
-    t = _tables(spark, data_dir)
-    return rounded(overheads.data_gap(t.dc_meters, _energy(t)))
+    t = tables_for(spark, data_dir)
+    return rounded(overheads.data_gap(t.dc_meters, bottom_up_energy(t)))
 
 
 DATA_GAP_SQL = rounded_select(
@@ -283,8 +286,8 @@ DATA_GAP_SQL = rounded_select(
 
 def overheads_by_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data-centre day's IT gap and building energy spread by category fractions."""
-    t = _tables(spark, data_dir)
-    return rounded(overheads.overheads_by_fractions(overheads.data_gap_detail(t.dc_meters, _energy(t))))
+    t = tables_for(spark, data_dir)
+    return rounded(overheads.overheads_by_fractions(overheads.data_gap_detail(t.dc_meters, bottom_up_energy(t))))
 
 
 def _fractions_values() -> str:
@@ -307,8 +310,8 @@ OVERHEADS_BY_FRACTIONS_SQL = rounded_select(
 
 def overheads_by_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data-centre day's IT gap and building energy apportioned by instance counts."""
-    t = _tables(spark, data_dir)
-    gap = overheads.data_gap_detail(t.dc_meters, _energy(t))
+    t = tables_for(spark, data_dir)
+    gap = overheads.data_gap_detail(t.dc_meters, bottom_up_energy(t))
     placement = overheads.workload_placement(t.server_inventory, t.vm_inventory)
     return rounded(overheads.overheads_by_instances(gap, placement, t.app_instances))
 

@@ -54,6 +54,7 @@ CASES = [
     ("power_factor_check", aj.power_factor_check, aj.POWER_FACTOR_CHECK_SQL),
     ("hourly_power_profile", aj.hourly_power_profile, aj.HOURLY_POWER_PROFILE_SQL),
     ("carbon_report_methodology", aj.carbon_report_methodology, aj.CARBON_REPORT_METHODOLOGY_SQL),
+    ("energy_method_gap", aj.energy_method_gap, aj.ENERGY_METHOD_GAP_SQL),
 ]
 
 
