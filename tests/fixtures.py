@@ -1,4 +1,7 @@
-"""Small hand-built inputs: the one-day worked example and helpers to vary it."""
+"""Small hand-built inputs: the one-day worked example and helpers to vary it.
+
+Server names, readings, meters and factors here are made up for the tests.
+"""
 
 from __future__ import annotations
 
