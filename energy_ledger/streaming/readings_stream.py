@@ -155,19 +155,23 @@ def start_daily_power_stream(
             late = F.lit(False)
         else:
             late = (F.unix_seconds(day_end) + F.lit(lateness_seconds)) <= F.lit(int(hwm.timestamp()))
-        marked = batch.withColumn("_late", late)
-        marked.filter(F.col("_late")).drop("_late").write.mode("overwrite").parquet(
-            _batch_dir(sink, "late", batch_id)
-        )
-        partial = marked.filter(~F.col("_late")).groupBy(F.to_date("ts").alias("period"), "servername").agg(
-            F.sum("averageconsumedwatts").alias("watts_sum"),
-            F.count("averageconsumedwatts").alias("watts_count"),
-            F.sum("intervalinmin").alias("mm"),
-            F.count(F.lit(1)).alias("n_readings"),
-        )
-        partial.write.mode("overwrite").parquet(_batch_dir(sink, "partials", batch_id))
-        progress = batch.agg(F.max("ts").alias("batch_max_ts"), F.count(F.lit(1)).alias("batch_rows"))
-        progress.write.mode("overwrite").parquet(_batch_dir(sink, "progress", batch_id))
+        # The batch feeds three outputs; keep it for the duration of this batch only.
+        marked = batch.withColumn("_late", late).persist()
+        try:
+            marked.filter(F.col("_late")).drop("_late").write.mode("overwrite").parquet(
+                _batch_dir(sink, "late", batch_id)
+            )
+            partial = marked.filter(~F.col("_late")).groupBy(F.to_date("ts").alias("period"), "servername").agg(
+                F.sum("averageconsumedwatts").alias("watts_sum"),
+                F.count("averageconsumedwatts").alias("watts_count"),
+                F.sum("intervalinmin").alias("mm"),
+                F.count(F.lit(1)).alias("n_readings"),
+            )
+            partial.write.mode("overwrite").parquet(_batch_dir(sink, "partials", batch_id))
+            progress = marked.agg(F.max("ts").alias("batch_max_ts"), F.count(F.lit(1)).alias("batch_rows"))
+            progress.write.mode("overwrite").parquet(_batch_dir(sink, "progress", batch_id))
+        finally:
+            marked.unpersist()
 
     return _run(readings, handle, checkpoint, available_now, interval)
 
