@@ -32,9 +32,8 @@ from energy_ledger.operators import telemetry
 from energy_ledger.sources.tables import SCHEMAS, load_table
 
 PROGRESS_SCHEMA = StructType([
-    StructField("batch_max_ts", TimestampType(), True),
+    StructField("high_water_mark", TimestampType(), True),
     StructField("batch_rows", LongType(), True),
-    StructField("batch_id", LongType(), True),
 ])
 
 
@@ -125,10 +124,19 @@ PARTIAL_SCHEMA = StructType.fromJson({
 
 
 def _high_water_mark(spark: SparkSession, sink: str, before_batch: int):
-    """Largest event time seen in batches before ``before_batch`` (None if none)."""
-    progress = _read_part(spark, sink, "progress", PROGRESS_SCHEMA)
-    row = progress.filter(F.col("batch_id") < before_batch).agg(F.max("batch_max_ts").alias("m")).collect()[0]
-    return row.m
+    """Largest event time seen in batches before ``before_batch`` (None if none).
+
+    Each batch records the running maximum up to and including itself, so
+    only the previous batch's progress is read, however long the stream.
+    """
+    if before_batch == 0:
+        return None
+    try:
+        prev = spark.read.schema(PROGRESS_SCHEMA).parquet(_batch_dir(sink, "progress", before_batch - 1))
+    except AnalysisException:
+        return None
+    rows = prev.collect()
+    return rows[0].high_water_mark if rows else None
 
 
 def start_daily_power_stream(
@@ -168,7 +176,8 @@ def start_daily_power_stream(
                 F.count(F.lit(1)).alias("n_readings"),
             )
             partial.write.mode("overwrite").parquet(_batch_dir(sink, "partials", batch_id))
-            progress = marked.agg(F.max("ts").alias("batch_max_ts"), F.count(F.lit(1)).alias("batch_rows"))
+            seen = F.max("ts") if hwm is None else F.greatest(F.max("ts"), F.lit(hwm).cast("timestamp"))
+            progress = marked.agg(seen.alias("high_water_mark"), F.count(F.lit(1)).alias("batch_rows"))
             progress.write.mode("overwrite").parquet(_batch_dir(sink, "progress", batch_id))
         finally:
             marked.unpersist()
