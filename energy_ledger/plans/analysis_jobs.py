@@ -614,7 +614,7 @@ HOURLY_POWER_PROFILE_SQL = rounded_select(
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per server and day, readings that landed after their day had closed (no allowance)."""
+    """Per server and day, how many readings landed after their day had closed (no allowance)."""
     from energy_ledger.operators.lateness import late_readings as late, with_landing_position
 
     t = tables_for(spark, data_dir)

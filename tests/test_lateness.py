@@ -27,17 +27,15 @@ def test_late_readings_match_brute_force(spark, scratch_dir):
         for ts, name, *_ in rows:
             day_end = dt.datetime(ts.year, ts.month, ts.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
             key = (ts.date(), name)
-            total, late, worst = expected.get(key, (0, 0, None))
+            total, late = expected.get(key, (0, 0))
             total += 1
             if hwm is not None and hwm >= day_end + dt.timedelta(seconds=allowance):
                 late += 1
-                d = (hwm - ts).total_seconds() / 3600
-                worst = d if worst is None else max(worst, d)
-            expected[key] = (total, late, worst)
+            expected[key] = (total, late)
             hwm = ts if hwm is None else max(hwm, ts)
         expected = {k: v for k, v in expected.items() if v[1] > 0}
-        for block in (7, 1000):
+        for block in (1, 7, 1000):
             got = lateness.late_readings(lateness.with_landing_position(readings), allowance, block).collect()
-            assert {(r.period, r.servername): (r.readings, r.late_readings, round(r.max_delay_hours, 6))
-                    for r in got} == {k: (t, n, round(w, 6)) for k, (t, n, w) in expected.items()}
+            assert {(r.period, r.servername): (r.readings, r.late_readings) for r in got} == expected
+            assert all(abs(r.late_share - r.late_readings / r.readings) < 1e-12 for r in got)
         assert expected or allowance > 0
