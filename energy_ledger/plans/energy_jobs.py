@@ -9,7 +9,6 @@ named after the input tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from energy_ledger.functions.power_factor import power_factor
 from energy_ledger.operators import allocation, energy, overheads
