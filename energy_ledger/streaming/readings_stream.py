@@ -86,8 +86,13 @@ def start_poll_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        days = batch.agg(F.min(F.to_date("polled_at")).alias("lo"), F.max(F.to_date("polled_at")).alias("hi"))
+        lo, hi = days.collect()[0]
+        if lo is None:
+            return
+        # Only the snapshots of the days this batch covers; the range reaches the inventory scan.
         hosts = load_table(spark, "server_inventory", inventory_dir).filter(
-            F.col("servername").isNotNull()
+            F.col("servername").isNotNull() & F.col("period").between(F.lit(lo), F.lit(hi))
         ).select(F.col("period").alias("_period"), F.col("servername").alias("_host")).distinct()
         cond = [F.to_date(batch["polled_at"]) == hosts["_period"], batch["hostname"] == hosts["_host"]]
         counted = batch.join(hosts, cond, "left_semi")
