@@ -30,12 +30,19 @@ def attach_factors(pools: DataFrame, factors: DataFrame) -> DataFrame:
     return pools.join(f, pools["locationname"] == f["_f_country"], "left").drop("_f_country")
 
 
-def emissions(apportioned: DataFrame) -> DataFrame:
+def emissions(apportioned: DataFrame, factors: DataFrame | None = None) -> DataFrame:
     """Location-based ``loc`` and market-based ``mar`` emissions of each row.
 
-    ``apportioned`` carries ``tot_energy`` and the pool's ``loc_m``/``mar_m``;
-    a missing factor gives NULL emissions.
+    ``apportioned`` carries ``tot_energy`` and either the pool's
+    ``loc_m``/``mar_m`` (see :func:`attach_factors`, the cheaper way: it joins
+    the few pool rows) or, with ``factors`` given, ``pool_location`` to look
+    the factors up here. A missing factor gives NULL emissions.
     """
+    if factors is not None:
+        f = broadcast_if_small(factors.select(F.col("country").alias("_f_country"), "loc_m", "mar_m"))
+        apportioned = apportioned.join(f, apportioned["pool_location"] == f["_f_country"], "left").drop(
+            "_f_country"
+        )
     return apportioned.withColumn("loc", F.col("loc_m") * F.col("tot_energy")).withColumn(
         "mar", F.col("mar_m") * F.col("tot_energy")
     )

@@ -93,3 +93,16 @@ def test_carbon_report(spark, scratch_dir, materialised):
     assert close(sum(r.tot_energy for r in rows), 0.28)
     assert close(sum(r.loc for r in rows), 0.0745298)
     assert close(sum(r.mar for r in rows), 0.02942)
+
+
+def test_factors_joined_late_equal_factors_on_pools(spark):
+    from energy_ledger.operators import emissions
+    from energy_ledger.operators.emissions import REPORT_COLUMNS
+
+    i = worked_inputs(spark)
+    e = energy.server_energy(i.servers, i.readings, i.utilisation)
+    v = allocation.allocate_to_vms(e, allocation.vm_weights(i.vms, i.utilisation, i.servers))
+    pools = overheads.overhead_pools(i.dc_meters, overheads.bottom_up_by_type(e),
+                                     overheads.rated_power_share(i.servers))
+    late = emissions.emissions(overheads.apportion_overheads(v, pools), i.factors).select(*REPORT_COLUMNS)
+    assert sorted(map(repr, late.collect())) == sorted(map(repr, carbon_report(i).collect()))
