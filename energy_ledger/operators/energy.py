@@ -29,6 +29,16 @@ def mwh_per_day(watts: Column) -> Column:
     return watts * F.lit(1440.0) / F.lit(60.0) / F.lit(1000000.0)
 
 
+def observed_mwh() -> Column:
+    """One reading's observed energy in MWh (watts x interval minutes / 60 / 1e6).
+
+    NULL unless both the average watts and the interval are present, so sums
+    over a day count only readings that carry both.
+    """
+    both = F.col("averageconsumedwatts").isNotNull() & F.col("intervalinmin").isNotNull()
+    return F.when(both, F.col("averageconsumedwatts") * F.col("intervalinmin") / F.lit(60.0) * F.lit(0.000001))
+
+
 def utc_day_range(ts: Column, start: str | None, end: str | None) -> Column | None:
     """A range predicate on the raw timestamp: ``start <= ts < end`` (UTC days).
 
@@ -86,6 +96,23 @@ def _metered_days(daily: DataFrame) -> DataFrame:
     return daily.filter(F.col("acw").isNotNull()).select("period", "servername", "acw", "mm")
 
 
+def _metered_days_observed(readings: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Metered server days with the report's mean and the observed interval energy.
+
+    One partial aggregation of the readings gives both, so choosing the
+    interval method costs no extra scan or shuffle.
+    """
+    cond = utc_day_range(F.col("ts"), start, end)
+    if cond is not None:
+        readings = readings.filter(cond)
+    daily = readings.groupBy(F.to_date("ts").alias("period"), F.col("servername")).agg(
+        F.avg("averageconsumedwatts").alias("acw"),
+        F.sum("intervalinmin").alias("mm"),
+        F.sum(observed_mwh()).alias("observed"),
+    )
+    return daily.filter(F.col("acw").isNotNull())
+
+
 def actual_energy(servers: DataFrame, daily: DataFrame) -> DataFrame:
     """Inventory rows that have a measured mean for their day, with its energy.
 
@@ -169,6 +196,7 @@ def server_energy(
     start: str | None = None,
     end: str | None = None,
     fill: DataFrame | None = None,
+    measured: str = "mean",
 ) -> DataFrame:
     """Bottom-up daily energy of every named inventory server.
 
@@ -180,9 +208,22 @@ def server_energy(
 
     ``fill`` optionally supplies a utilisation per month (``fill_month``,
     ``fill_util``) used where a rated server has none of its own.
+
+    ``measured`` picks the energy of metered rows: ``"mean"`` stretches the
+    day's mean average watts to 24 hours; ``"interval"`` sums watts x
+    interval over the readings received, so missing polls lower the figure
+    (NULL when no reading that day carries both values). Which rows count as
+    metered is the same either way.
     """
+    if measured not in ("mean", "interval"):
+        raise ValueError(f"measured must be 'mean' or 'interval', not {measured!r}")
     s = _named_servers(servers, start, end)
-    daily = _metered_days(daily_power(readings, start, end))
+    if measured == "interval":
+        daily = _metered_days_observed(readings, start, end)
+        measured_bup = F.col("observed")
+    else:
+        daily = _metered_days(daily_power(readings, start, end))
+        measured_bup = mwh_per_day(F.col("acw"))
     base = s.join(daily, ["period", "servername"], "left")
     u = utilisation_by_month(utilisation)
     cond = [
@@ -194,14 +235,14 @@ def server_energy(
     if fill is not None:
         joined = joined.join(fill, F.trunc(joined["period"], "month") == fill["fill_month"], "left")
         joined = joined.withColumn("cpu_util", F.coalesce(F.col("cpu_util"), F.col("fill_util")))
-    measured = F.col("acw").isNotNull()
+    metered = F.col("acw").isNotNull()
     return joined.select(
         "period",
-        F.when(measured, F.lit("actual")).otherwise(F.lit("rated")).alias("origin"),
+        F.when(metered, F.lit("actual")).otherwise(F.lit("rated")).alias("origin"),
         "datacenter", "type", "clustername", "servername", "locationname",
-        F.when(measured, F.col("acw")).otherwise(F.col("watts")).alias("acw"),
-        F.when(measured, F.col("mm")).otherwise(F.lit(0.0)).alias("mm"),
-        F.when(measured, mwh_per_day(F.col("acw")))
+        F.when(metered, F.col("acw")).otherwise(F.col("watts")).alias("acw"),
+        F.when(metered, F.col("mm")).otherwise(F.lit(0.0)).alias("mm"),
+        F.when(metered, measured_bup)
         .otherwise(mwh_per_day(power_factor("cpu_util") * F.col("watts")))
         .alias("bup"),
     )
@@ -217,9 +258,8 @@ def interval_energy(readings: DataFrame, start: str | None = None, end: str | No
     if cond is not None:
         readings = readings.filter(cond)
     both = F.col("averageconsumedwatts").isNotNull() & F.col("intervalinmin").isNotNull()
-    energy = F.col("averageconsumedwatts") * F.col("intervalinmin") / F.lit(60.0) * F.lit(0.000001)
     return readings.groupBy(F.to_date("ts").alias("period"), F.col("servername")).agg(
-        F.sum(F.when(both, energy)).alias("energy"),
+        F.sum(observed_mwh()).alias("energy"),
         F.sum(F.when(both, F.col("intervalinmin"))).alias("minutes"),
     )
 
@@ -235,12 +275,11 @@ def measured_energy_methods(servers: DataFrame, readings: DataFrame) -> DataFram
     server's snapshot rows that day.
     """
     both = F.col("averageconsumedwatts").isNotNull() & F.col("intervalinmin").isNotNull()
-    observed = F.col("averageconsumedwatts") * F.col("intervalinmin") / F.lit(60.0) * F.lit(0.000001)
     g = readings.filter(F.col("servername").isNotNull()).groupBy(
         F.to_date("ts").alias("period"), "servername"
     ).agg(
         F.avg("averageconsumedwatts").alias("acw"),
-        F.sum(F.when(both, observed)).alias("observed"),
+        F.sum(observed_mwh()).alias("observed"),
         F.sum(F.when(both, F.col("intervalinmin"))).alias("minutes"),
     ).filter(F.col("acw").isNotNull())
     inv = servers.filter(F.col("servername").isNotNull()).groupBy("period", "servername").agg(

@@ -74,7 +74,11 @@ def report_from_stages(vm_energy: DataFrame, pools: DataFrame, factors: DataFram
 
 
 def carbon_report(
-    inputs: ReportInputs, start: str | None = None, end: str | None = None, reuse_energy: bool = True
+    inputs: ReportInputs,
+    start: str | None = None,
+    end: str | None = None,
+    reuse_energy: bool = True,
+    measured: str = "mean",
 ) -> DataFrame:
     """Daily energy and CO2e per VM or host.
 
@@ -82,9 +86,11 @@ def carbon_report(
     with ``reuse_energy`` it is computed once into a table in the shared
     checkpoint folder; the rest stays one lazy plan. Without it the whole
     report is lazy and the readings are aggregated once per branch.
+    ``measured`` picks how metered servers' energy is taken (see
+    :func:`energy_ledger.operators.energy.server_energy`).
     """
     i = inputs.restricted(start, end)
-    e = energy.server_energy(i.servers, i.readings, i.utilisation)
+    e = energy.server_energy(i.servers, i.readings, i.utilisation, measured=measured)
     if reuse_energy:
         e = shared_table(e, "server-energy")
     w = allocation.vm_weights(i.vms, i.utilisation, i.servers)

@@ -264,6 +264,42 @@ def report_rows(t: Tables) -> DataFrame:
 CARBON_REPORT_SQL = rounded_select(with_ctes(["carbon_report"], "SELECT * FROM carbon_report"), REPORT_COLS)
 
 
+def interval_carbon_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carbon report with metered servers' energy observed as watts x interval.
+
+    Same rows, allocation and overheads as the carbon report; only a metered
+    server's energy differs: the sum over its readings of average watts times
+    polling interval, instead of the day's mean stretched to 24 hours. Missed
+    polls therefore lower a server's energy (and raise the overhead pool the
+    meters leave for the day), which shows how sensitive the report is to
+    collector gaps.
+    """
+    t = tables_for(spark, data_dir)
+    return rounded(carbon_report(ReportInputs.from_tables(t), measured="interval"))
+
+
+def _interval_report_sql() -> str:
+    from energy_ledger.plans.sql_parts import CTES, utc_date
+
+    daily = f"""
+        SELECT {utc_date('ts')} AS period, servername,
+               AVG(averageconsumedwatts) AS acw, SUM(intervalinmin) AS mm,
+               SUM(CASE WHEN averageconsumedwatts IS NOT NULL AND intervalinmin IS NOT NULL
+                        THEN averageconsumedwatts * intervalinmin / 60 * 0.000001 END) AS observed
+        FROM power_readings GROUP BY 1, 2"""
+    stretched = "d.acw * 1440 / 60 / 1000000 AS bup"
+    assert stretched in CTES["actual_energy"]
+    actual = CTES["actual_energy"].replace(stretched, "d.observed AS bup")
+    rest = ["unmetered_servers", "rated_energy", "server_energy", "vm_weights", "cluster_totals",
+            "vm_energy", "dc_power_split", "bottom_up_by_type", "overhead_pools", "carbon_report"]
+    parts = [("daily_power", daily), ("actual_energy", actual)] + [(n, CTES[n]) for n in rest]
+    body = "WITH " + ",\n".join(f"{n} AS ({q})" for n, q in parts) + "\nSELECT * FROM carbon_report"
+    return rounded_select(body, REPORT_COLS)
+
+
+INTERVAL_CARBON_REPORT_SQL = _interval_report_sql()
+
+
 def data_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered IT energy minus the bottom-up estimate, with coverage, per data-centre day."""
     t = tables_for(spark, data_dir)

@@ -55,6 +55,7 @@ CASES = [
     ("hourly_power_profile", aj.hourly_power_profile, aj.HOURLY_POWER_PROFILE_SQL),
     ("carbon_report_methodology", aj.carbon_report_methodology, aj.CARBON_REPORT_METHODOLOGY_SQL),
     ("energy_method_gap", aj.energy_method_gap, aj.ENERGY_METHOD_GAP_SQL),
+    ("interval_carbon_report", ej.interval_carbon_report, ej.INTERVAL_CARBON_REPORT_SQL),
 ]
 
 

@@ -106,3 +106,40 @@ def test_factors_joined_late_equal_factors_on_pools(spark):
                                      overheads.rated_power_share(i.servers))
     late = emissions.emissions(overheads.apportion_overheads(v, pools), i.factors).select(*REPORT_COLUMNS)
     assert sorted(map(repr, late.collect())) == sorted(map(repr, carbon_report(i).collect()))
+
+
+# Observed energy of the metered servers: sum of average watts x 20 minutes.
+EXPECTED_OBSERVED = {
+    "GB00001": (700.0 + 680.0) * 20 / 60 * 1e-6,
+    "GB00002": (550.0 + 510.0) * 20 / 60 * 1e-6,
+    "GB00005": (600.0 + 610.0) * 20 / 60 * 1e-6,
+    "HK00001": (700.0 + 700.0) * 20 / 60 * 1e-6,
+}
+
+
+def test_interval_energy_replaces_only_metered_rows(spark):
+    i = worked_inputs(spark)
+    rows = energy.server_energy(i.servers, i.readings, i.utilisation, measured="interval").collect()
+    assert len(rows) == 9
+    for r in rows:
+        origin, acw, mm, bup = EXPECTED_ENERGY[r.servername]
+        assert r.origin == origin and close(r.acw, acw) and close(r.mm, mm)
+        assert close(r.bup, EXPECTED_OBSERVED.get(r.servername, bup))
+
+
+def test_interval_report_keeps_metered_totals(spark):
+    i = worked_inputs(spark)
+    rows = carbon_report(i, measured="interval").collect()
+    assert sorted(r.vm_name or r.servername for r in rows) == sorted(EXPECTED_REPORT)
+    # Overheads absorb whatever the servers do not: each data centre still adds up to its meters.
+    dc2 = sum(r.tot_energy for r in rows if r.datacenter == "dc2")
+    assert close(dc2, 0.02 + 0.04)
+    hk = {r.servername: r for r in rows if r.datacenter == "dc2"}
+    assert close(hk["HK00001"].bup, EXPECTED_OBSERVED["HK00001"])
+    assert close(hk["HK00002"].bup, EXPECTED_ENERGY["HK00002"][3])
+
+
+def test_unknown_measured_method_is_refused(spark):
+    i = worked_inputs(spark)
+    with pytest.raises(ValueError):
+        energy.server_energy(i.servers, i.readings, i.utilisation, measured="median")
