@@ -46,6 +46,30 @@ def bottom_up_by_type(energy: DataFrame) -> DataFrame:
     )
 
 
+def bottom_up_by_pool(energy: DataFrame) -> DataFrame:
+    """Host-level bottom-up energy per data centre and type, with one location per pool.
+
+    :func:`bottom_up_by_type` also keys by location, so a type whose servers
+    carry two location names in one data centre yields two pools, and every
+    workload of that type is then repeated against both (doubling its
+    energy and overheads). Here the pool sums all its locations and takes
+    the location holding most of its energy (a named location before a
+    missing one, ties to the smallest name), whose factors then apply to the
+    whole pool. The window runs over the per-location sums, a few rows per
+    data-centre day, never over servers.
+    """
+    per_location = bottom_up_by_type(energy)
+    pool = Window.partitionBy("period", "datacenter", "type")
+    ranked = per_location.select(
+        "period", "datacenter", "type", "locationname",
+        F.sum("bup").over(pool).alias("bup"),
+        F.row_number().over(pool.orderBy(
+            F.col("locationname").isNull(), F.col("bup").desc_nulls_last(), F.col("locationname")
+        )).alias("_rank"),
+    )
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+
+
 def overhead_pools(dc_meters: DataFrame, bottom_up: DataFrame, shares: DataFrame) -> DataFrame:
     """Per metered data-centre day and type: building energy and IT gap to apportion.
 

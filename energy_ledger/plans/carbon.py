@@ -79,6 +79,7 @@ def carbon_report(
     end: str | None = None,
     reuse_energy: bool = True,
     measured: str = "mean",
+    one_location_per_pool: bool = False,
 ) -> DataFrame:
     """Daily energy and CO2e per VM or host.
 
@@ -88,6 +89,8 @@ def carbon_report(
     report is lazy and the readings are aggregated once per branch.
     ``measured`` picks how metered servers' energy is taken (see
     :func:`energy_ledger.operators.energy.server_energy`).
+    ``one_location_per_pool`` keys overhead pools by data centre and type
+    only (see :func:`energy_ledger.operators.overheads.bottom_up_by_pool`).
     """
     i = inputs.restricted(start, end)
     e = energy.server_energy(i.servers, i.readings, i.utilisation, measured=measured)
@@ -96,7 +99,8 @@ def carbon_report(
     w = allocation.vm_weights(i.vms, i.utilisation, i.servers)
     v = allocation.allocate_to_vms(e, w)
     shares = overheads.rated_power_share(i.servers)
-    pools = overheads.overhead_pools(i.dc_meters, overheads.bottom_up_by_type(e), shares)
+    by_type = overheads.bottom_up_by_pool(e) if one_location_per_pool else overheads.bottom_up_by_type(e)
+    pools = overheads.overhead_pools(i.dc_meters, by_type, shares)
     return report_from_stages(v, pools, i.factors)
 
 

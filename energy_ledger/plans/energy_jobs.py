@@ -300,6 +300,45 @@ def _interval_report_sql() -> str:
 INTERVAL_CARBON_REPORT_SQL = _interval_report_sql()
 
 
+def single_pool_carbon_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carbon report with one overhead pool per data-centre day and type.
+
+    Where a type's servers in one data centre carry more than one location
+    name, the carbon report forms a pool per location and repeats each of
+    the type's workloads against every one of them. Here the pool takes all
+    of the type's bottom-up energy and the location holding most of it, so
+    each workload appears once and the data centre's rows add up to its
+    meters even on such inventory. On inventory with one location per data
+    centre and type the result equals the carbon report.
+    """
+    t = tables_for(spark, data_dir)
+    return rounded(carbon_report(ReportInputs.from_tables(t), one_location_per_pool=True))
+
+
+def _single_pool_report_sql() -> str:
+    from energy_ledger.plans.sql_parts import CTES
+
+    by_pool = """
+        SELECT period, datacenter, type, locationname, bup FROM (
+            SELECT period, datacenter, type, locationname,
+                   SUM(bup) OVER (PARTITION BY period, datacenter, type) AS bup,
+                   ROW_NUMBER() OVER (PARTITION BY period, datacenter, type
+                                      ORDER BY locationname IS NULL, bup DESC NULLS LAST,
+                                               locationname ASC NULLS LAST) AS rn
+            FROM (SELECT period, datacenter, type, locationname, SUM(bup) AS bup
+                  FROM server_energy GROUP BY 1, 2, 3, 4) g
+        ) r WHERE rn = 1"""
+    names = ["daily_power", "actual_energy", "unmetered_servers", "rated_energy", "server_energy",
+             "vm_weights", "cluster_totals", "vm_energy", "dc_power_split"]
+    parts = [(n, CTES[n]) for n in names] + [("bottom_up_by_type", by_pool)]
+    parts += [(n, CTES[n]) for n in ("overhead_pools", "carbon_report")]
+    body = "WITH " + ",\n".join(f"{n} AS ({q})" for n, q in parts) + "\nSELECT * FROM carbon_report"
+    return rounded_select(body, REPORT_COLS)
+
+
+SINGLE_POOL_CARBON_REPORT_SQL = _single_pool_report_sql()
+
+
 def data_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered IT energy minus the bottom-up estimate, with coverage, per data-centre day."""
     t = tables_for(spark, data_dir)

@@ -56,6 +56,7 @@ CASES = [
     ("carbon_report_methodology", aj.carbon_report_methodology, aj.CARBON_REPORT_METHODOLOGY_SQL),
     ("energy_method_gap", aj.energy_method_gap, aj.ENERGY_METHOD_GAP_SQL),
     ("interval_carbon_report", ej.interval_carbon_report, ej.INTERVAL_CARBON_REPORT_SQL),
+    ("single_pool_carbon_report", ej.single_pool_carbon_report, ej.SINGLE_POOL_CARBON_REPORT_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from energy_ledger.operators import allocation, energy, overheads
 from energy_ledger.plans.carbon import carbon_report, run_carbon_report
-from tests.fixtures import worked_inputs
+from tests.fixtures import SERVERS, worked_inputs
 
 EXPECTED_ENERGY = {
     "GB00001": ("actual", 690.0, 40.0, 0.01656),
@@ -143,3 +143,28 @@ def test_unknown_measured_method_is_refused(spark):
     i = worked_inputs(spark)
     with pytest.raises(ValueError):
         energy.server_energy(i.servers, i.readings, i.utilisation, measured="median")
+
+
+def _two_storage_locations():
+    # GB00006 made up as sitting in a second location, so dc1's storage pool spans two.
+    return [s if s[2] != "GB00006" else s[:5] + ("Ireland",) + s[6:] for s in SERVERS]
+
+
+def test_split_location_repeats_rows_in_the_report(spark):
+    i = worked_inputs(spark, servers=_two_storage_locations())
+    rows = carbon_report(i).collect()
+    storage = [r for r in rows if r.type == "storage"]
+    assert len(storage) == 4
+
+
+def test_single_pool_report_keeps_one_row_per_workload(spark):
+    i = worked_inputs(spark, servers=_two_storage_locations())
+    rows = carbon_report(i, one_location_per_pool=True).collect()
+    assert sorted(r.vm_name or r.servername for r in rows) == sorted(EXPECTED_REPORT)
+    assert close(sum(r.tot_energy for r in rows if r.datacenter == "dc1"), 0.07 + 0.15)
+    # The storage pool keeps the location holding most of its energy (GB00005's), so
+    # every figure equals the report on the clean inventory.
+    for r in rows:
+        exp = EXPECTED_REPORT[r.vm_name or r.servername]
+        got = (r.bup, r.perc, r.it_oh, r.b_oh, r.tot_energy, r.loc, r.mar)
+        assert all(close(g, e) for g, e in zip(got, exp))
