@@ -153,14 +153,14 @@ SEGMENT_ARROW = pa.schema(
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """The segments of a token file, ``start`` counted from the beginning of the corpus.
 
-    Running totals are taken over shards, of which there are as many as
-    write tasks, not over documents.
+    Running totals are taken over shards, not documents. There are as many
+    shards as write tasks, so their totals are small enough to broadcast.
     """
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     shards = segments.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
     shards = shards.select("shard", before.alias("before"))
-    return segments.join(shards, "shard").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return segments.join(F.broadcast(shards), "shard").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
 
 def document_digests(segments: DataFrame) -> DataFrame:
