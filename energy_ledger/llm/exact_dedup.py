@@ -5,107 +5,25 @@ bits set more often. A text whose bits were all set more often may have a copy;
 any other text has none. The second pass lets those others through where they
 are, and only the possibly repeated rows are shuffled and compared by SHA-256.
 
-The filter has at most ``MAX_BITS`` bits, however large the corpus is. Beyond
-about a tenth as many rows it takes more and more unique texts for repeated
-ones. They are then shuffled too and found to be unique, so results stay exact.
+A filter of bounded size takes more and more unique texts for repeated ones as
+the corpus grows. They are then shuffled too and found to be unique, so results
+stay exact.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from energy_ledger.llm.text import mix
+from energy_ledger.llm.bloom import hash_filter, may_be_in
 from energy_ledger.session import shared_table
 
-#: Bits of the largest filter: 32 MB, held by the driver and once by each Python worker.
-MAX_BITS = 1 << 28
-SEGMENT_BITS = 1 << 20
-BITS_PER_ROW = 16
-#: Bits that each text sets.
-PROBES = 2
-
 
 def text_sha256(text: str = "text") -> Column:
     """SHA-256 of a text in UTF-8 as lower-case hex; a missing text counts as empty."""
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
 
 
-def repeated_filter(hashes: DataFrame, rows: int) -> np.ndarray:
-    """First pass over a column ``hash`` of longs: the bits that were set more than once.
-
-    Each task fills a filter of its own, and filters are merged segment by
-    segment: a bit is set more than once if it was in a task, or in two tasks.
-    """
-    bits = min(MAX_BITS, max(SEGMENT_BITS, 1 << (BITS_PER_ROW * rows).bit_length()))
-    segments, width = bits // SEGMENT_BITS, SEGMENT_BITS // 8
-    schema = "segment int, once binary, more binary"
-
-    def pack(number: int, once: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
-        row = [[number], [zlib.compress(once, 1)], [zlib.compress(more, 1)]]
-        types = (pa.int32(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, types)], ["segment", "once", "more"])
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, more = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
-        for batch in batches:
-            places, counts = np.unique(probes(batch["hash"], bits), return_counts=True)
-            seen = once[places >> 3] >> (places & 7).astype(np.uint8) & 1
-            set_bits(once, places)
-            set_bits(more, places[(counts > 1) | (seen > 0)])
-        for i in range(segments):
-            part = slice(i * width, (i + 1) * width)
-            if once[part].any():
-                yield pack(i, once[part], more[part])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                once, more = (np.frombuffer(zlib.decompress(row[k]), np.uint8) for k in ("once", "more"))
-                if row["segment"] in merged:
-                    a, b = merged[row["segment"]]
-                    once, more = a | once, b | more | a & once
-                merged[row["segment"]] = once, more
-        for i, (once, more) in merged.items():
-            yield pack(i, once, more)
-
-    filled = hashes.select("hash").mapInArrow(fill, schema)
-    found = filled.repartition("segment").mapInArrow(merge, schema).select("segment", "more").collect()
-    more = np.zeros(bits // 8, np.uint8)
-    for row in found:
-        more[row["segment"] * width :][:width] = np.frombuffer(zlib.decompress(row["more"]), np.uint8)
-    return more
-
-
-def probes(hashes: pa.Array, bits: int) -> np.ndarray:
-    """The bits of each hash, one hash after another. A text's bits differ unless by chance."""
-    first = hashes.to_numpy(zero_copy_only=False).view(np.uint64)
-    return (np.concatenate([mix(first + np.uint64(i)) for i in range(PROBES)]) % np.uint64(bits)).astype(np.int64)
-
-
-def set_bits(bitmap: np.ndarray, places: np.ndarray) -> None:
-    np.bitwise_or.at(bitmap, places >> 3, (1 << (places & 7)).astype(np.uint8))
-
-
-def may_repeat(documents: DataFrame, more: np.ndarray, sha256: Column) -> Column:
-    """Second pass: whether a text with this hash may have a copy; no copy is missed."""
-    shared = documents.sparkSession.sparkContext.broadcast(more)
-
-    @F.arrow_udf("boolean")
-    def check(hashes: pa.Array) -> pa.Array:
-        places = probes(hashes, len(shared.value) * 8)
-        hits = shared.value[places >> 3] >> (places & 7).astype(np.uint8) & 1
-        return pa.array(hits.reshape(PROBES, -1).all(axis=0))
-
-    return check(F.xxhash64(sha256))
-
-
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document, with the copy of its text that stays.
 
@@ -118,17 +36,17 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         documents.select("doc_id", text_sha256().alias("text_sha256")).withColumn("row", F.monotonically_increasing_id()),
         "text-hashes",
     )
-    more = repeated_filter(rows.select(F.xxhash64("text_sha256").alias("hash")), rows.count())
-    rows = rows.withColumn("repeats", may_repeat(rows, more, F.col("text_sha256")))
+    repeated = hash_filter(rows.select(F.xxhash64("text_sha256").alias("hash")), rows.count(), repeated=True)
+    rows = rows.withColumn("repeats", may_be_in(rows, repeated, F.xxhash64("text_sha256")))
     single = rows.where(~F.col("repeats")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
-    repeated = rows.where("repeats")
-    groups = repeated.groupBy("text_sha256").agg(
+    copies = rows.where("repeats")
+    groups = copies.groupBy("text_sha256").agg(
         F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")
     )
     return single.union(
-        repeated.join(groups, "text_sha256").select(
+        copies.join(groups, "text_sha256").select(
             "doc_id", F.col("last.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("last.row")).alias("kept"), "text_sha256"
         )
     )
@@ -141,7 +59,8 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     sha256 = text_sha256()
     hashes = documents.select(F.xxhash64(sha256).alias("hash"))
-    repeats = may_repeat(documents, repeated_filter(hashes, documents.count()), sha256)
+    repeated = hash_filter(hashes, documents.count(), repeated=True)
+    repeats = may_be_in(documents, repeated, F.xxhash64(sha256))
     whole_row = F.struct(*(documents[c] for c in documents.columns))
     last = F.max_by(whole_row, F.struct("doc_id")).alias("last")
     kept = documents.where(repeats).groupBy(sha256.alias("sha256")).agg(last).select("last.*")

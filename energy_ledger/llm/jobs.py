@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from energy_ledger.llm import exact_dedup, packing, simhash, token_codes
+from energy_ledger.llm import exact_dedup, languages, packing, personal_data, severity, simhash, templates, token_codes
 from energy_ledger.session import scratch_path
 
 
@@ -42,3 +42,41 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked, with the fingerprint in hex."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents: counts by kind, all spans, and a checksum of the basic kinds."""
+    found = personal_data.personal_data(table(spark, data_dir, "documents"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    basic = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    joined = lambda spans: F.array_join(F.transform(spans, place), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined(basic), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that have questions of the benchmark, also with other numbers, names or units."""
+    return templates.leaked_questions(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def held_out(part: int) -> Column:
+    """Whether a document is one of every ``part``, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % part == 0
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    documents = table(spark, data_dir, "documents")
+    model = languages.learn_languages(documents.where(~held_out(5)))
+    found = documents.select("doc_id", held_out(5).alias("held_out"), languages.languages(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.shares")
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, by a model of the labelled ones."""
+    documents = table(spark, data_dir, "documents")
+    model = severity.fit_severity(documents, table(spark, data_dir, "labels"))
+    found = documents.select("doc_id", severity.severity(model).alias("found"))
+    return found.select("doc_id", F.col("found.expected").alias("expected_severity"), "found.grade", "found.toxic")

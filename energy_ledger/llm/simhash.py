@@ -114,6 +114,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     return rows.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """The documents with one of each group of near copies, that with the smallest ``doc_id``.
+
+    All columns stay. Rows without ``doc_id`` can't be named as copies and stay.
+    """
+    found = near_duplicates(documents, shingle_words, radius)
+    copies = found.where("doc_id != component_id").select("doc_id").distinct()
+    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+
+
 def _forests(radius: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = None
