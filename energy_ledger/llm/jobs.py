@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from energy_ledger.llm import exact_dedup, languages, packing, personal_data, severity, simhash, templates, token_codes
+from energy_ledger.llm import exact_dedup, languages, packing, personal_data, severity, simhash, templates, text_scores, token_codes
 from energy_ledger.session import scratch_path
 
 
@@ -80,3 +80,10 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     model = severity.fit_severity(documents, table(spark, data_dir, "labels"))
     found = documents.select("doc_id", severity.severity(model).alias("found"))
     return found.select("doc_id", F.col("found.expected").alias("expected_severity"), "found.grade", "found.toxic")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document's text, by an n-gram model of nine tenths of them."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", held_out(10).alias("held_out"))
+    found = text_scores.text_scores(documents)
+    return found.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
