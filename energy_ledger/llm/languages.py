@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from energy_ledger.llm.text import mix, split_words, whole_texts
+from energy_ledger.llm.text import by_portion, mix, portions, split_words, whole_texts
 
 #: Trigrams are counted by hash in so many buckets.
 BUCKETS = 1 << 16
@@ -61,7 +61,7 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             langs = batch["lang"].dictionary_encode()
             vocabulary, codes, offsets = letter_words(whole_texts(batch["text"]))
             lang = np.repeat(langs.indices.to_numpy(), np.diff(offsets))
@@ -140,9 +140,8 @@ def languages(model: LanguageModel, text: str = "text") -> Column:
     """
     share = pa.struct([("lang", pa.string()), ("share", pa.float64())])
 
-    @F.arrow_udf("lang string, score double, shares array<struct<lang: string, share: double>>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = mixtures(model, whole_texts(texts)) if model.names else np.zeros((len(texts), 1))
+        found = mixtures(model, texts) if model.names else np.zeros((len(texts), 1))
         main, score = found.argmax(axis=1), np.clip(found.max(axis=1), 0, 1)
         names = [model.names[i] if s > 0 else NONE for i, s in zip(main, score)]
         rows, columns = np.nonzero(found > 0.001)
@@ -153,4 +152,8 @@ def languages(model: LanguageModel, text: str = "text") -> Column:
         arrays = [pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.ListArray.from_arrays(starts, parts)]
         return pa.StructArray.from_arrays(arrays, names=["lang", "score", "shares"])
 
-    return predict(F.col(text))
+    @F.arrow_udf("lang string, score double, shares array<struct<lang: string, share: double>>")
+    def mixture(texts: pa.Array) -> pa.Array:
+        return by_portion(predict, texts)
+
+    return mixture(F.col(text))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from energy_ledger.llm.text import whole_texts
+from energy_ledger.llm.text import portions, whole_texts
 from energy_ledger.llm.tokenizing import append_id, text_encoder
 from energy_ledger.session import shared_table
 
@@ -41,7 +41,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, sequence_tokens: int, end
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
+        for batch in portions(batches):
             ids, starts = append_id(*encoder.encode(whole_texts(batch["text"])), end_id)
             ids = ids.astype("<u4")
             lengths = np.diff(starts)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from energy_ledger.llm.text import split_words, whole_texts
+from energy_ledger.llm.text import by_portion, portions, split_words, whole_texts
 
 #: Labelled documents that the model is fitted to, those with the smallest hashes of their ids.
 TRAINING_ROWS = 20_000
@@ -24,6 +24,8 @@ TRAINING_ROWS = 20_000
 FEATURES = 2_000
 #: Texts that must have a word before it gets a weight.
 LEAST_TEXTS = 5
+#: Standard errors by which a word's shares of toxic and of other texts must differ.
+LEAST_APART = 4.0
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -75,7 +77,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     sample = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "grade")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             vocabulary, codes, offsets = plain_words(whole_texts(batch["text"]))
             docs = np.repeat(np.arange(len(batch)), np.diff(offsets))
             pairs = np.unique(docs * np.int64(len(vocabulary) + 1) + codes)
@@ -92,15 +94,16 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
         return nothing
     # How far apart the shares of toxic and other texts with the word are, in standard errors.
     share = (F.col("toxic") + F.col("other")) / (toxic + other)
-    apart = F.abs(F.col("toxic") / toxic - F.col("other") / other) / F.sqrt(share * (1.0001 - share))
-    often = words.where(F.col("toxic") + F.col("other") >= LEAST_TEXTS).where("word != ''")
+    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / other)) + 1e-9
+    apart = F.abs(F.col("toxic") / toxic - F.col("other") / other) / error
+    often = words.where((F.col("toxic") + F.col("other") >= LEAST_TEXTS) & (apart >= LEAST_APART)).where("word != ''")
     best = often.orderBy(apart.desc(), "word").limit(FEATURES).toPandas()
     if best.empty:
         return nothing
     vocabulary = pa.array(best["word"].tolist(), pa.string())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             docs, terms = features(whole_texts(batch["text"]), vocabulary)
             starts = np.searchsorted(docs, np.arange(len(batch) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(starts, pa.array(terms, pa.int32()))
@@ -152,11 +155,14 @@ def severity(model: SeverityModel, text: str = "text") -> Column:
     """
     kind = pa.struct([("expected", pa.float64()), ("grade", pa.int32()), ("toxic", pa.bool_())])
 
-    @F.arrow_udf("expected double, grade int, toxic boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        chances = model.grades(model.positions(whole_texts(texts)))
+        chances = model.grades(model.positions(texts))
         expected = chances @ np.arange(chances.shape[1])
         parts = [expected, chances.argmax(axis=1).astype(np.int32), chances[:, 0] < 0.5]
         return pa.StructArray.from_arrays([pa.array(x) for x in parts], fields=list(kind))
 
-    return predict(F.col(text))
+    @F.arrow_udf("expected double, grade int, toxic boolean")
+    def grade(texts: pa.Array) -> pa.Array:
+        return by_portion(predict, texts)
+
+    return grade(F.col(text))

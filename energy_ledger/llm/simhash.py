@@ -120,7 +120,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     All columns stay. Rows without ``doc_id`` can't be named as copies and stay.
     """
     found = near_duplicates(documents, shingle_words, radius)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
+    # Once the list is written, Spark knows its size and need not shuffle the texts for a short one.
+    copies = shared_table(found.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
     return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from energy_ledger.llm.bloom import has_all_bits, hash_filter
-from energy_ledger.llm.text import hash_words, mix, split_words, whole_texts
+from energy_ledger.llm.text import hash_words, mix, portions, split_words, whole_texts
 from energy_ledger.session import shared_table
 
 #: Template words in a window.
@@ -96,7 +96,7 @@ def leaked_questions(
 
     def windows(known: Broadcast | None = None):
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in portions(batches):
                 docs, position, hashes, values = template_windows(whole_texts(batch["text"]), window)
                 if known is not None:
                     found = has_all_bits(known.value, hashes)
@@ -129,5 +129,6 @@ def leaked_questions(
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any question of the benchmark, with all their columns."""
-    leaks = leaked_questions(documents, benchmark).select("doc_id").distinct()
+    # Once the list is written, Spark knows its size and need not shuffle the texts for a short one.
+    leaks = shared_table(leaked_questions(documents, benchmark).select("doc_id").distinct(), "leaks")
     return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)

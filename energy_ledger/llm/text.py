@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+#: Bytes of text that a task works on at a time; a longer text is taken whole.
+PORTION = 8 << 20
+
+
 class Words(NamedTuple):
     """The words of a batch of texts.
 
@@ -25,6 +30,21 @@ def whole_texts(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.string()), "")
 
 
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the column ``text`` has about ``PORTION`` bytes in each."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        cuts = (np.flatnonzero(np.diff(ends // PORTION)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def by_portion(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply a function of whole texts to a column, a portion at a time."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    return pa.concat_arrays([function(whole_texts(part["text"])) for part in portions([batch])])
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Split texts at ASCII white space, keeping each distinct word once.
 

@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from energy_ledger.llm.ngram_trie import build_level, context_logs, look_up, word_logs
-from energy_ledger.llm.text import hash_words, mix, split_words, whole_texts
+from energy_ledger.llm.text import hash_words, mix, portions, split_words, whole_texts
 from energy_ledger.session import shared_table
 
 #: Occurrences of words in a part, about.
-PART_TOKENS = 4_000_000
+PART_TOKENS = 1_500_000
 #: Texts that are dealt out together; their numbers fit in 15 bits.
 BLOCK_TEXTS = 10_000
 #: Further occurrences that follow the word's own probability, after one and two words.
@@ -88,7 +88,7 @@ def text_scores(documents: DataFrame) -> DataFrame:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         sequence, _, _ = text_sequences(whole_texts(batch["text"]))
         words, n = np.unique(sequence[sequence != START], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
@@ -96,7 +96,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _deal(batches: Iterator[pa.RecordBatch], parts: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
-    for whole in batches:
+    for whole in portions(batches):
         for at in range(0, len(whole), BLOCK_TEXTS):
             batch = whole.slice(at, BLOCK_TEXTS)
             number += 1

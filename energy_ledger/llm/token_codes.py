@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from energy_ledger.llm.text import whole_texts
+from energy_ledger.llm.text import portions, whole_texts
 from energy_ledger.llm.tokenizing import append_id, text_encoder
 
 SEGMENT_TOKENS = 1 << 20
@@ -119,7 +119,7 @@ def write_token_codes(documents: DataFrame, tokenizer: str, path: str, end_id: i
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, number, start = text_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
+        for batch in portions(batches):
             ids, starts = append_id(*encoder.encode(whole_texts(batch["text"])), end_id)
             # A segment ends with the document that brings it to its size.
             cuts = np.flatnonzero(np.diff(starts[1:] // SEGMENT_TOKENS)) + 2
