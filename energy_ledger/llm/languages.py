@@ -126,7 +126,7 @@ def share_out(docs: np.ndarray, chances: np.ndarray, times: np.ndarray, allowed:
     for _ in range(ROUNDS):
         parts = chances * share[docs]
         parts *= (times / np.maximum(parts.sum(axis=1), 1e-300))[:, None]
-        share = np.stack([np.bincount(docs, p, minlength=len(allowed)) for p in parts.T], axis=1)
+        share = np.stack([np.bincount(docs, p, minlength=len(allowed)) for p in parts.T], axis=1).astype(float)
         share /= np.maximum(share.sum(axis=1, keepdims=True), 1e-300)
     total = np.log(np.maximum((chances * share[docs]).sum(axis=1), 1e-300)) * times
     return share, np.bincount(docs, total, minlength=len(allowed))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 
 #: Bytes of text that a task works on at a time; a longer text is taken whole.
-PORTION = 8 << 20
+PORTION = 4 << 20
 
 
 class Words(NamedTuple):
@@ -37,6 +37,8 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = (np.flatnonzero(np.diff(ends // PORTION)) + 1).tolist()
         for start, end in zip([0, *cuts], [*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers live on between tasks; what they don't need goes back to the system.
+        pa.default_memory_pool().release_unused()
 
 
 def by_portion(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:

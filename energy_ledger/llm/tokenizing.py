@@ -23,7 +23,7 @@ PLAIN = "[a-zß-öø-ÿ]+"
 #: Punctuation that forms one group when it follows a plain word.
 MARKS = r"[!-&(-/:-@\[-`{-~]+"
 #: Words whose ids a worker keeps for later batches; beyond that it starts afresh.
-KEEP = 2_000_000
+KEEP = 500_000
 #: Words or texts that go to the tokenizer in one call, which bounds its memory.
 CALL = 20_000
 
