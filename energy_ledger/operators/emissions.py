@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from energy_ledger.operators.joins import broadcast_if_small
 
 REPORT_COLUMNS = [
     "period", "datacenter", "type", "clustername", "servername", "locationname", "vm_name",
@@ -23,10 +22,10 @@ def attach_factors(pools: DataFrame, factors: DataFrame) -> DataFrame:
     """Add ``loc_m`` and ``mar_m`` to overhead pools by exact country = pool location.
 
     Joined on the pools (a few rows per data-centre day) rather than on the
-    workload rows, and the factor table is broadcast only after its size is
-    checked.
+    workload rows. The factor table has one row per country, so it is small
+    enough to broadcast whatever the estate's size.
     """
-    f = broadcast_if_small(factors.select(F.col("country").alias("_f_country"), "loc_m", "mar_m"))
+    f = F.broadcast(factors.select(F.col("country").alias("_f_country"), "loc_m", "mar_m"))
     return pools.join(f, pools["locationname"] == f["_f_country"], "left").drop("_f_country")
 
 
@@ -39,7 +38,7 @@ def emissions(apportioned: DataFrame, factors: DataFrame | None = None) -> DataF
     the factors up here. A missing factor gives NULL emissions.
     """
     if factors is not None:
-        f = broadcast_if_small(factors.select(F.col("country").alias("_f_country"), "loc_m", "mar_m"))
+        f = F.broadcast(factors.select(F.col("country").alias("_f_country"), "loc_m", "mar_m"))
         apportioned = apportioned.join(f, apportioned["pool_location"] == f["_f_country"], "left").drop(
             "_f_country"
         )

@@ -1,92 +1,23 @@
-"""Late readings: rows that landed after their day had already closed.
-
-Landing order is the order rows are stored in (file, then row within the
-file). A reading is late when, by the time it landed, the stream had
-already seen a reading more than ``lateness`` past the end of its day --
-the point at which a streaming daily aggregate with that allowance closes
-the day.
-
-Rows are cut into blocks of consecutive stored rows. One aggregation gives
-each block its largest ``ts`` and the range of its rows' closing times, and
-a running maximum over blocks (one row per block) gives the largest ``ts``
-before the block. Most blocks are then decided without looking at row
-order at all: if every row's day closed before the block began, all its
-rows are late; if no row's day closes before the block's own largest
-``ts``, none are. Only blocks that straddle a day's close need the running
-maximum inside the block, so only their rows are shuffled -- for readings
-that arrive roughly in time order, a small fraction of the table.
-"""
+"""Late readings: rows that landed after their day had closed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from energy_ledger.operators.joins import broadcast_if_small
-
-BLOCK_ROWS = 1_000_000
-# At most this many blocks, so the per-block table stays small enough to broadcast.
-MAX_BLOCKS = 50_000
-
-
-def block_size(positioned: DataFrame) -> int:
-    """Rows per block: at least ``BLOCK_ROWS``, and few enough blocks to broadcast their table."""
-    n = positioned.count()
-    return max(BLOCK_ROWS, -(-n // MAX_BLOCKS))
-
-
-def with_landing_position(readings: DataFrame) -> DataFrame:
-    """Add the landing position (file path, row index in the file) of a scanned readings table."""
-    return readings.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-
-
-def _closing_time(lateness_seconds: int):
-    """Epoch seconds at which a reading's UTC day closes: day end plus the allowance."""
-    return F.unix_seconds(F.to_timestamp(F.date_add(F.to_date("ts"), 1))) + F.lit(lateness_seconds)
-
-
-def late_flags(positioned: DataFrame, lateness_seconds: int = 0, block_rows: int | None = None) -> DataFrame:
-    """Every reading with ``late``: did its day close before it landed?"""
-    if block_rows is None:
-        block_rows = block_size(positioned)
-    x = positioned.select(
-        "ts", "servername", "_file",
-        F.floor(F.col("_row") / F.lit(block_rows)).alias("_blk"), "_row",
-        _closing_time(lateness_seconds).alias("_close"),
-    )
-    blocks = x.groupBy("_file", "_blk").agg(
-        F.unix_seconds(F.max("ts")).alias("_bmax"),
-        F.min("_close").alias("_cmin"),
-        F.max("_close").alias("_cmax"),
-    )
-    before = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_prev", F.max("_bmax").over(before))
-    # Decided: every row's day closed before the block began, or none closes within it.
-    all_late = F.coalesce(F.col("_cmax") <= F.col("_prev"), F.lit(False))
-    none_late = F.col("_cmin") > F.greatest(F.col("_bmax"), F.coalesce(F.col("_prev"), F.col("_bmax")))
-    blocks = blocks.select("_file", "_blk", "_prev", (~all_late & ~none_late).alias("_open"))
-    x = x.join(broadcast_if_small(blocks), ["_file", "_blk"], "inner")
+#: Days after which the daily stream closes a day, counted from the midnight that ends it.
+ALLOWANCE_DAYS = 3
 
-    decided = x.filter(~F.col("_open")).select(
-        "ts", "servername", F.coalesce(F.col("_prev") >= F.col("_close"), F.lit(False)).alias("late")
-    )
-    inside = Window.partitionBy("_file", "_blk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    opened = x.filter(F.col("_open")).withColumn("_within", F.unix_seconds(F.max("ts").over(inside)))
-    hwm = F.greatest(F.col("_prev"), F.col("_within"))
-    resolved = opened.select("ts", "servername", F.coalesce(hwm >= F.col("_close"), F.lit(False)).alias("late"))
-    return decided.unionByName(resolved)
 
+def late_readings(landings: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
+    """Per UTC day of ``ts`` and server: readings, how many landed late, and their share.
 
-def late_readings(positioned: DataFrame, lateness_seconds: int = 0, block_rows: int | None = None) -> DataFrame:
-    """Per server and day with any late reading: readings, late readings and their share."""
-    flags = late_flags(positioned, lateness_seconds, block_rows)
-    g = flags.groupBy(F.to_date("ts").alias("period"), "servername").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(F.when(F.col("late"), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("late_readings"),
-    )
-    g = g.filter(F.col("late_readings") > 0)
-    return g.withColumn("late_share", F.col("late_readings") / F.col("readings"))
+    A reading is late if ``landed_at`` is at or after the close of its day.
+    Names count as written, NULL is a group of its own, and groups without
+    late readings have 0.
+    """
+    day = F.to_date("ts")
+    closes = F.to_timestamp(F.date_add(day, 1 + allowance_days))
+    late = F.count_if(F.col("landed_at") >= closes)
+    found = landings.groupBy(day.alias("period"), "servername").agg(F.count("*").alias("readings"), late.alias("late"))
+    return found.withColumn("late_share", F.col("late") / F.col("readings"))

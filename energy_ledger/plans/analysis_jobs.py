@@ -18,6 +18,7 @@ from energy_ledger.operators import (
     profiles,
     quality,
     reporting,
+    lateness,
 )
 from energy_ledger.operators.emissions import LOCATION_TIERS, MARKET_TIERS
 from energy_ledger.plans.carbon import ReportInputs, methodology_report
@@ -31,6 +32,7 @@ from energy_ledger.plans.energy_jobs import (
     vm_weight_rows,
 )
 from energy_ledger.plans.sql_parts import month, pf_sql, rounded_select, utc_date, with_ctes
+from energy_ledger.session import use_utc
 from energy_ledger.sources.tables import Tables
 
 
@@ -614,11 +616,16 @@ HOURLY_POWER_PROFILE_SQL = rounded_select(
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per server and day, how many readings landed after their day had closed (no allowance)."""
-    from energy_ledger.operators.lateness import late_readings as late, with_landing_position
+    """Per server and day, how many readings landed after the daily stream had closed the day."""
+    use_utc(spark)
+    return rounded(lateness.late_readings(spark.read.parquet(f"{data_dir}/reading_landings.parquet")))
 
-    t = tables_for(spark, data_dir)
-    return rounded(late(with_landing_position(t.power_readings)))
+
+LATE_READINGS_SQL = """
+    SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS period, servername, COUNT(*) AS readings,
+           COUNT(*) FILTER (landed_at >= (date_trunc('day', ts AT TIME ZONE 'UTC') + INTERVAL 4 DAY) AT TIME ZONE 'UTC') AS late,
+           ROUND(late / readings, 9) AS late_share
+    FROM reading_landings GROUP BY 1, 2"""
 
 
 def _methodology_sql() -> str:

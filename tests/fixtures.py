@@ -1,7 +1,4 @@
-"""Small hand-built inputs: the one-day worked example and helpers to vary it.
-
-Server names, readings, meters and factors here are made up for the tests.
-"""
+"""Small inputs: the worked example of one day that comes with the method, and helpers to vary it."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "power_readings", "server_inventory", "vm_inventory", "cpu_utilisation", "dc_meters",
     "emission_factors", "factor_candidates", "inventory_pages", "device_responses",
-    "poll_responses", "hardware_inventory", "app_instances",
+    "poll_responses", "hardware_inventory", "app_instances", "reading_landings",
 ]
 
 

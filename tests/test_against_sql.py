@@ -42,6 +42,7 @@ CASES = [
     ("app_carbon_by_instances", aj.app_carbon_by_instances, aj.APP_CARBON_BY_INSTANCES_SQL),
     ("metering_coverage", aj.metering_coverage, aj.METERING_COVERAGE_SQL),
     ("dc_energy_balance", aj.dc_energy_balance, aj.DC_ENERGY_BALANCE_SQL),
+    ("late_readings", aj.late_readings, aj.LATE_READINGS_SQL),
     ("poll_completeness", aj.poll_completeness, aj.POLL_COMPLETENESS_SQL),
     ("duplicate_readings", aj.duplicate_readings, aj.DUPLICATE_READINGS_SQL),
     ("unknown_reading_servers", aj.unknown_reading_servers, aj.UNKNOWN_READING_SERVERS_SQL),
