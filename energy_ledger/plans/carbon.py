@@ -16,8 +16,9 @@ steps is computed once.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,21 @@ class ReportInputs:
             factors=self.factors,
         )
 
+    def on_days(self, days: list[dt.date]) -> "ReportInputs":
+        """Limit the daily tables to some days; readings by the UTC day of ``ts``."""
+        if not days:
+            start = end = "1970-01-01"
+        else:
+            start, end = str(min(days)), str(max(days) + dt.timedelta(days=1))
+        near, chosen = self.restricted(start, end), F.col("period").isin(days)
+        return replace(
+            near,
+            readings=near.readings.filter(F.to_date("ts").isin(days)),
+            servers=near.servers.filter(chosen),
+            vms=near.vms.filter(chosen),
+            dc_meters=near.dc_meters.filter(chosen),
+        )
+
 
 def report_from_stages(vm_energy: DataFrame, pools: DataFrame, factors: DataFrame) -> DataFrame:
     """Apportion overheads to VM energy rows and add emissions."""
@@ -109,18 +125,22 @@ def run_carbon_report(
     out_dir: str,
     start: str | None = None,
     end: str | None = None,
+    days: list[dt.date] | None = None,
 ) -> DataFrame:
     """Run the report with every stage written under ``out_dir``, partitioned by day.
 
     Writes ``server_energy``, ``vm_energy``, ``dc_power_split``,
     ``overhead_pools`` and ``carbon_report``. Rerunning a day replaces that
-    day only. Returns the report read back from storage.
+    day only. ``days`` lists single days in place of a range. Returns the
+    report read back from storage.
     """
-    i = inputs.restricted(start, end)
-    days = energy.period_range(F.col("period"), start, end)
+    if days is None:
+        i, computed = inputs.restricted(start, end), energy.period_range(F.col("period"), start, end)
+    else:
+        i, computed = inputs.on_days(days), F.col("period").isin(days)
 
     def stage(df: DataFrame, name: str) -> DataFrame:
-        return materialise(df, os.path.join(out_dir, name), where=days)
+        return materialise(df, os.path.join(out_dir, name), where=computed)
 
     e = stage(energy.server_energy(i.servers, i.readings, i.utilisation), "server_energy")
     w = allocation.vm_weights(i.vms, i.utilisation, i.servers)
@@ -128,7 +148,7 @@ def run_carbon_report(
     shares = stage(overheads.rated_power_share(i.servers), "dc_power_split")
     pools = stage(overheads.overhead_pools(i.dc_meters, overheads.bottom_up_by_type(e), shares), "overhead_pools")
     report = stage(report_from_stages(v, pools, i.factors), "carbon_report")
-    return report if days is None else read_stage(report.sparkSession, os.path.join(out_dir, "carbon_report"),
+    return report if computed is None else read_stage(report.sparkSession, os.path.join(out_dir, "carbon_report"),
                                                    report.schema)
 
 

@@ -1,4 +1,4 @@
-"""Small inputs: the worked example of one day that comes with the method, and helpers to vary it."""
+"""Small inputs: one day of a made-up estate whose figures can be worked out by hand, and helpers to vary it."""
 
 from __future__ import annotations
 
@@ -7,58 +7,54 @@ import datetime as dt
 from energy_ledger.plans.carbon import ReportInputs
 from energy_ledger.sources.tables import SCHEMAS
 
-DAY = dt.date(2024, 4, 17)
-APRIL = dt.date(2024, 4, 1)
-MARCH = dt.date(2024, 3, 1)
+DAY = dt.date(2025, 2, 11)
+FEBRUARY = dt.date(2025, 2, 1)
+JANUARY = dt.date(2025, 1, 1)
 
 
-def ts(h, m, s, day=DAY):
-    return dt.datetime(day.year, day.month, day.day, h, m, s, tzinfo=dt.timezone.utc)
+def at(hour, minute):
+    return dt.datetime(DAY.year, DAY.month, DAY.day, hour, minute, tzinfo=dt.timezone.utc)
 
 
+# The switch's reading was written twice.
 READINGS = [
-    (ts(5, 37, 47), "GB00001", 650.0, 700.0, 750.0, 20.0),
-    (ts(5, 57, 49), "GB00001", 650.0, 680.0, 750.0, 20.0),
-    (ts(5, 37, 48), "GB00002", 500.0, 550.0, 575.0, 20.0),
-    (ts(5, 57, 50), "GB00002", 500.0, 510.0, 520.0, 20.0),
-    (ts(5, 37, 49), "GB00005", 550.0, 600.0, 650.0, 20.0),
-    (ts(5, 57, 50), "GB00005", 550.0, 610.0, 650.0, 20.0),
-    (ts(5, 57, 50), "HK00001", 600.0, 700.0, 750.0, 20.0),
-    (ts(5, 57, 50), "HK00001", 600.0, 700.0, 750.0, 20.0),
+    (at(0, 10), "oslo-a1", 420.0, 500.0, 810.0, 20.0),
+    (at(13, 30), "oslo-a1", 460.0, 700.0, 890.0, 20.0),
+    (at(0, 10), "oslo-a2", 310.0, 400.0, 480.0, 20.0),
+    (at(8, 50), "oslo-a2", 300.0, 350.0, 470.0, 20.0),
+    (at(21, 30), "oslo-a2", 330.0, 450.0, 490.0, 20.0),
+    (at(2, 0), "oslo-s2", 180.0, 190.0, 240.0, 15.0),
+    (at(2, 15), "oslo-s2", 180.0, 210.0, 240.0, 15.0),
+    (at(17, 0), "faro-n1", 95.0, 100.0, 110.0, 30.0),
+    (at(17, 0), "faro-n1", 95.0, 100.0, 110.0, 30.0),
 ]
 
-UK, HK = "United Kingdom", "Hong Kong"
+# Rated watts per type: north 2000 compute and 2000 storage, coast 750 compute and 250 network.
 SERVERS = [
-    (DAY, "Cluster1", "GB00001", "compute", "dc1", UK, 800.0),
-    (DAY, "Cluster1", "GB00002", "compute", "dc1", UK, 600.0),
-    (DAY, "Cluster1", "GB00003", "compute", "dc1", UK, 700.0),
-    (DAY, None, "GB00004", "compute", "dc1", UK, 610.0),
-    (DAY, None, "GB00005", "storage", "dc1", UK, 700.0),
-    (DAY, None, "GB00006", "storage", "dc1", UK, 750.0),
-    (DAY, None, "GB00007", "network", "dc1", UK, 800.0),
-    (DAY, None, "HK00001", "network", "dc2", HK, 800.0),
-    (DAY, None, "HK00002", "compute", "dc2", HK, 750.0),
+    (DAY, "blue", "oslo-a1", "compute", "north", "Norway", 900.0),
+    (DAY, "blue", "oslo-a2", "compute", "north", "Norway", 500.0),
+    (DAY, None, "oslo-b1", "compute", "north", "Norway", 600.0),
+    (DAY, None, "oslo-s1", "storage", "north", "Norway", 1500.0),
+    (DAY, None, "oslo-s2", "storage", "north", "Norway", 500.0),
+    (DAY, "green", "faro-a1", "compute", "coast", "Portugal", 750.0),
+    (DAY, None, "faro-n1", "network", "coast", "Portugal", 250.0),
 ]
 
+# oslo-a2 has only an outdated row.
 UTILISATION = [
-    (APRIL, "GB00001", 8.0), (MARCH, "GB00002", 8.0), (APRIL, "GB00003", 7.0),
-    (APRIL, "GB00004", 7.0), (APRIL, "GB00005", 9.0), (APRIL, "GB00006", 15.0),
-    (APRIL, "GB00007", 8.0), (APRIL, "HK00001", 8.0), (APRIL, "HK00002", 30.0),
-    (APRIL, "GBVM001", 13.0), (APRIL, "GBVM002", 6.0), (APRIL, "GBVM003", 46.0),
-    (APRIL, "GBVM004", 33.0), (APRIL, "GBVM005", 12.0), (APRIL, "GBVM006", 12.0),
-    (APRIL, "GBVM007", 15.0),
+    (JANUARY, "oslo-a2", 44.0), (FEBRUARY, "oslo-b1", 50.0), (FEBRUARY, "oslo-s1", 3.0), (FEBRUARY, "faro-a1", 60.0),
+    (FEBRUARY, "web", 2.0), (FEBRUARY, "search", 99.0), (FEBRUARY, "batch", 97.0), (FEBRUARY, "mail", 80.0),
 ]
 
+# Cores times power factor: web 3, search 1, batch 2.
 VMS = [
-    (DAY, "GB00001", "GBVM001", 2.0), (DAY, "GB00001", "GBVM002", 2.0),
-    (DAY, "GB00001", "GBVM003", 2.0), (DAY, "GB00002", "GBVM004", 2.0),
-    (DAY, "GB00002", "GBVM005", 2.0), (DAY, "GB00003", "GBVM006", 2.0),
-    (DAY, "GB00003", "GBVM007", 2.0),
+    (DAY, "oslo-a1", "web", 10.0), (DAY, "oslo-a1", "search", 1.0), (DAY, "oslo-a2", "batch", 2.0),
+    (DAY, "faro-a1", "mail", 2.0),
 ]
 
-FACTORS = [(HK, 0.47, 0.461), (UK, 0.21059, 0.008)]
+FACTORS = [("Norway", 0.03, 0.5), ("Portugal", 0.2, 0.25)]
 
-METERS = [(DAY, "dc1", 0.07, 0.15), (DAY, "dc2", 0.02, 0.04)]
+METERS = [(DAY, "north", 0.08, 0.12), (DAY, "coast", 0.02, 0.03)]
 
 
 def frame(spark, name, rows):

@@ -10,7 +10,7 @@ from energy_ledger.functions.power_factor import power_factor, register_pf_funct
 from energy_ledger.operators import allocation, energy, overheads
 from energy_ledger.plans.carbon import carbon_report, run_carbon_report
 from tests.fixtures import (
-    DAY, FACTORS, METERS, READINGS, SERVERS, UTILISATION, VMS, worked_inputs,
+    DAY, FACTORS, FEBRUARY, METERS, READINGS, SERVERS, UTILISATION, VMS, worked_inputs,
 )
 
 
@@ -36,48 +36,48 @@ def test_power_factor_bands(spark):
 
 
 def test_null_server_name_is_dropped(spark):
-    servers = SERVERS + [(DAY, None, None, "compute", "dc1", "United Kingdom", 500.0)]
+    servers = SERVERS + [(DAY, None, None, "compute", "north", "Norway", 500.0)]
     i = worked_inputs(spark, servers=servers)
     rows = energy.server_energy(i.servers, i.readings, i.utilisation).collect()
-    assert len(rows) == 9 and all(r.servername is not None for r in rows)
+    assert len(rows) == 7 and all(r.servername is not None for r in rows)
 
 
 def test_stale_utilisation_gives_zero_rated_energy(spark):
-    readings = [r for r in READINGS if r[1] != "GB00002"]
+    readings = [r for r in READINGS if r[1] != "oslo-a2"]
     i = worked_inputs(spark, readings=readings)
     (row,) = [r for r in energy.server_energy(i.servers, i.readings, i.utilisation).collect()
-              if r.servername == "GB00002"]
-    assert row.origin == "rated" and row.bup == 0.0 and row.acw == 600.0
+              if r.servername == "oslo-a2"]
+    assert row.origin == "rated" and row.bup == 0.0 and row.acw == 500.0
 
 
 def test_standalone_host_with_vms(spark):
-    vms = VMS + [(DAY, "GB00004", "GBVM008", 2.0), (DAY, "GB00004", "GBVM009", 2.0)]
-    utilisation = UTILISATION + [(dt.date(2024, 4, 1), "GBVM008", 10.0), (dt.date(2024, 4, 1), "GBVM009", 30.0)]
+    vms = VMS + [(DAY, "oslo-b1", "build", 2.0), (DAY, "oslo-b1", "test", 2.0)]
+    utilisation = UTILISATION + [(FEBRUARY, "build", 10.0), (FEBRUARY, "test", 30.0)]
     i = worked_inputs(spark, vms=vms, utilisation=utilisation)
     e = energy.server_energy(i.servers, i.readings, i.utilisation)
     w = allocation.vm_weights(i.vms, i.utilisation, i.servers)
-    plain = [r for r in allocation.allocate_to_vms(e, w).collect() if r.servername == "GB00004"]
-    assert len(plain) == 2 and all(close(r.bup, 0.0061488) for r in plain)
+    plain = [r for r in allocation.allocate_to_vms(e, w).collect() if r.servername == "oslo-b1"]
+    assert len(plain) == 2 and all(close(r.bup, 0.008784) for r in plain)
     split = {r.vm_name: r.bup for r in allocation.allocate_standalone_hosts(e, w).collect()
-             if r.servername == "GB00004"}
-    assert close(sum(split.values()), 0.0061488)
-    assert close(split["GBVM008"], 0.0061488 * 0.42 / (0.42 + 0.51))
+             if r.servername == "oslo-b1"}
+    assert close(sum(split.values()), 0.008784)
+    assert close(split["build"], 0.008784 * 0.42 / (0.42 + 0.51))
 
 
 def test_clustered_host_without_vms_loses_nothing_else(spark):
-    vms = [v for v in VMS if v[1] != "GB00003"]
+    vms = [v for v in VMS if v[1] != "oslo-a2"]
     i = worked_inputs(spark, vms=vms)
     e = energy.server_energy(i.servers, i.readings, i.utilisation)
     rows = allocation.allocate_to_vms(e, allocation.vm_weights(i.vms, i.utilisation, i.servers)).collect()
-    host = [r for r in rows if r.servername == "GB00003"]
+    host = [r for r in rows if r.servername == "oslo-a2"]
     assert len(host) == 1 and host[0].bup is None and host[0].vm_name is None
-    assert close(sum(r.bup for r in rows if r.clustername == "Cluster1" and r.bup is not None), 0.036336)
+    assert close(sum(r.bup for r in rows if r.clustername == "blue" and r.bup is not None), 0.024)
 
 
 def test_zero_weight_cluster_gives_null_not_error(spark):
-    utilisation = [u for u in UTILISATION if not u[1].startswith("GBVM")]
+    utilisation = [u for u in UTILISATION if u[1] not in {v[2] for v in VMS}]
     rows = report(spark, utilisation=utilisation)
-    clustered = [r for r in rows if r.clustername == "Cluster1"]
+    clustered = [r for r in rows if r.clustername == "blue"]
     assert clustered and all(r.bup is None and r.tot_energy is None for r in clustered)
 
 
@@ -93,7 +93,7 @@ def test_days_are_independent_and_rerun_replaces_one_day(spark, scratch_dir):
     i = worked_inputs(spark, readings=readings, servers=shift(SERVERS, 0), vms=shift(VMS, 0),
                       meters=shift(METERS, 0))
     out = run_carbon_report(i, scratch_dir).collect()
-    assert len(out) == 26
+    assert len(out) == 16
     by_day = {}
     for r in out:
         by_day.setdefault(r.period, []).append(
@@ -101,51 +101,51 @@ def test_days_are_independent_and_rerun_replaces_one_day(spark, scratch_dir):
         )
     assert sorted(by_day[DAY]) == sorted(by_day[day2])
     again = run_carbon_report(i, scratch_dir, start=str(day2), end=str(day2 + dt.timedelta(days=1)))
-    assert again.count() == 26
+    assert again.count() == 16
     assert sorted(map(repr, again.collect())) == sorted(map(repr, out))
 
 
 def test_negative_gap_is_not_clamped(spark):
-    meters = [(DAY, "dc1", 0.07, 0.15), (DAY, "dc2", 0.02, 0.01)]
+    meters = [(DAY, "north", 0.08, 0.12), (DAY, "coast", 0.02, 0.01)]
     i = worked_inputs(spark, meters=meters)
     e = energy.server_energy(i.servers, i.readings, i.utilisation)
     pools = overheads.overhead_pools(i.dc_meters, overheads.bottom_up_by_type(e),
                                      overheads.rated_power_share(i.servers)).collect()
-    assert any(p.datacenter == "dc2" and p.it_etba < 0 for p in pools)
+    assert any(p.datacenter == "coast" and p.it_etba < 0 for p in pools)
     rows = report(spark, meters=meters)
-    assert close(sum(r.tot_energy for r in rows if r.datacenter == "dc2"), 0.03)
+    assert close(sum(r.tot_energy for r in rows if r.datacenter == "coast"), 0.03)
 
 
 def test_missing_meter_or_factor(spark):
-    no_meter = report(spark, meters=[m for m in METERS if m[1] != "dc2"])
-    dc2 = [r for r in no_meter if r.datacenter == "dc2"]
-    assert dc2 and all(r.perc is None and r.it_oh is None and r.b_oh is None and r.tot_energy is None
-                       and r.loc is None and r.mar is None for r in dc2)
-    no_factor = report(spark, factors=[f for f in FACTORS if f[0] != "Hong Kong"])
-    dc2 = [r for r in no_factor if r.datacenter == "dc2"]
-    assert dc2 and all(r.tot_energy is not None and r.loc is None and r.mar is None for r in dc2)
+    no_meter = report(spark, meters=[m for m in METERS if m[1] != "coast"])
+    coast = [r for r in no_meter if r.datacenter == "coast"]
+    assert coast and all(r.perc is None and r.it_oh is None and r.b_oh is None and r.tot_energy is None
+                       and r.loc is None and r.mar is None for r in coast)
+    no_factor = report(spark, factors=[f for f in FACTORS if f[0] != "Portugal"])
+    coast = [r for r in no_factor if r.datacenter == "coast"]
+    assert coast and all(r.tot_energy is not None and r.loc is None and r.mar is None for r in coast)
 
 
 def test_two_locations_in_one_pool_repeat_rows(spark):
-    servers = [s if s[2] != "GB00006" else s[:5] + ("Elsewhere",) + s[6:] for s in SERVERS]
+    servers = [s if s[2] != "oslo-s2" else s[:5] + ("Elsewhere",) + s[6:] for s in SERVERS]
     rows = report(spark, servers=servers)
-    storage = [r for r in rows if r.datacenter == "dc1" and r.type == "storage"]
+    storage = [r for r in rows if r.datacenter == "north" and r.type == "storage"]
     assert len(storage) == 4
 
 
 def test_null_datacenter_gets_null_share(spark):
-    servers = SERVERS + [(DAY, None, "GB00099", "compute", None, "United Kingdom", 500.0)]
+    servers = SERVERS + [(DAY, None, "oslo-x9", "compute", None, "Norway", 500.0)]
     i = worked_inputs(spark, servers=servers)
     shares = overheads.rated_power_share(i.servers).collect()
     assert [s.pwr_perc for s in shares if s.datacenter is None] == [None]
     rows = carbon_report(i).collect()
-    (row,) = [r for r in rows if r.servername == "GB00099"]
+    (row,) = [r for r in rows if r.servername == "oslo-x9"]
     assert row.perc is None and row.tot_energy is None
 
 
 def test_report_conserves_metered_energy(spark):
     rows = report(spark)
-    for dc, (b, it) in {"dc1": (0.07, 0.15), "dc2": (0.02, 0.04)}.items():
+    for dc, (b, it) in {"north": (0.08, 0.12), "coast": (0.02, 0.03)}.items():
         assert close(sum(r.tot_energy for r in rows if r.datacenter == dc), b + it)
 
 

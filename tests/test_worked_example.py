@@ -8,32 +8,36 @@ from energy_ledger.operators import allocation, energy, overheads
 from energy_ledger.plans.carbon import carbon_report, run_carbon_report
 from tests.fixtures import SERVERS, worked_inputs
 
+# name -> (origin, watts, minutes measured, MWh). Measured: mean watts x 24 h; rated: watts x power factor x 24 h.
 EXPECTED_ENERGY = {
-    "GB00001": ("actual", 690.0, 40.0, 0.01656),
-    "GB00002": ("actual", 530.0, 40.0, 0.01272),
-    "GB00003": ("rated", 700.0, 0.0, 0.007056),
-    "GB00004": ("rated", 610.0, 0.0, 0.0061488),
-    "GB00005": ("actual", 605.0, 40.0, 0.01452),
-    "GB00006": ("rated", 750.0, 0.0, 0.00756),
-    "GB00007": ("rated", 800.0, 0.0, 0.008064),
-    "HK00001": ("actual", 700.0, 40.0, 0.0168),
-    "HK00002": ("rated", 750.0, 0.0, 0.00918),
+    "oslo-a1": ("actual", 600.0, 40.0, 0.0144),
+    "oslo-a2": ("actual", 400.0, 60.0, 0.0096),
+    "oslo-b1": ("rated", 600.0, 0.0, 0.008784),
+    "oslo-s1": ("rated", 1500.0, 0.0, 0.0108),
+    "oslo-s2": ("actual", 200.0, 30.0, 0.0048),
+    "faro-a1": ("rated", 750.0, 0.0, 0.01224),
+    "faro-n1": ("actual", 100.0, 60.0, 0.0024),
 }
 
-# name -> (bup, perc, it_oh, b_oh, tot_energy, loc, mar)
+
+def part(bup, pool, it, building, loc, mar):
+    """A workload's report figures from its pool's estimate and the pool's part of both meters."""
+    share = bup / pool
+    total = share * (it + building)
+    return bup, share, share * (it - pool), share * building, total, total * loc, total * mar
+
+
+# name -> (bup, perc, it_oh, b_oh, tot_energy, loc, mar). The blue cluster's 0.024 MWh go 3:1:2 to its VMs.
 EXPECTED_REPORT = {
-    "GBVM001": (0.004739478, 0.111557034, 0.004403250, 0.004266607, 0.013409335, 0.002823872, 0.000107275),
-    "GBVM003": (0.006883528, 0.162023311, 0.006395197, 0.006196738, 0.019475463, 0.004101338, 0.000155804),
-    "GBVM004": (0.005755081, 0.135462112, 0.005346804, 0.005180880, 0.016282764, 0.003428987, 0.000130262),
-    "GB00004": (0.006148800, 0.144729409, 0.005712592, 0.005535316, 0.017396708, 0.003663573, 0.000139174),
-    "GB00005": (0.014520000, 0.657608696, 0.014316672, 0.013457113, 0.042293785, 0.008906648, 0.000338350),
-    "GB00006": (0.007560000, 0.342391304, 0.007454135, 0.007006596, 0.022020731, 0.004637346, 0.000176166),
-    "GB00007": (0.008064000, 1.000000000, 0.016129548, 0.011290323, 0.035483871, 0.007472548, 0.000283871),
-    "HK00001": (0.016800000, 1.000000000, 0.003845161, 0.010322581, 0.030967742, 0.014554839, 0.014276129),
-    "HK00002": (0.009180000, 1.000000000, 0.010174839, 0.009677419, 0.029032258, 0.013645161, 0.013383871),
+    "web": part(0.012, 0.032784, 0.06, 0.04, 0.03, 0.5),
+    "search": part(0.004, 0.032784, 0.06, 0.04, 0.03, 0.5),
+    "batch": part(0.008, 0.032784, 0.06, 0.04, 0.03, 0.5),
+    "oslo-b1": part(0.008784, 0.032784, 0.06, 0.04, 0.03, 0.5),
+    "oslo-s1": part(0.0108, 0.0156, 0.06, 0.04, 0.03, 0.5),
+    "oslo-s2": part(0.0048, 0.0156, 0.06, 0.04, 0.03, 0.5),
+    "mail": (0.01224, 1.0, 0.01026, 0.015, 0.0375, 0.0075, 0.009375),
+    "faro-n1": (0.0024, 1.0, 0.0051, 0.005, 0.0125, 0.0025, 0.003125),
 }
-for same in ("GBVM002", "GBVM005", "GBVM006", "GBVM007"):
-    EXPECTED_REPORT[same] = EXPECTED_REPORT["GBVM001"]
 
 
 def close(a, b, tol=1e-9):
@@ -43,7 +47,7 @@ def close(a, b, tol=1e-9):
 def test_server_energy(spark):
     i = worked_inputs(spark)
     rows = energy.server_energy(i.servers, i.readings, i.utilisation).collect()
-    assert len(rows) == 9
+    assert len(rows) == 7
     for r in rows:
         origin, acw, mm, bup = EXPECTED_ENERGY[r.servername]
         assert r.origin == origin and close(r.acw, acw) and close(r.mm, mm) and close(r.bup, bup)
@@ -62,9 +66,10 @@ def test_cluster_totals(spark):
     i = worked_inputs(spark)
     e = energy.server_energy(i.servers, i.readings, i.utilisation)
     w = allocation.vm_weights(i.vms, i.utilisation, i.servers)
-    (row,) = allocation.cluster_totals(e, w).collect()
-    assert row.clustername == "Cluster1"
-    assert close(row.cluster_bup, 0.036336) and close(row.tot_pf, 6.44)
+    rows = {r.clustername: r for r in allocation.cluster_totals(e, w).collect()}
+    assert sorted(rows) == ["blue", "green"]
+    assert close(rows["blue"].cluster_bup, 0.024) and close(rows["blue"].tot_pf, 6.0)
+    assert close(rows["green"].cluster_bup, 0.01224) and close(rows["green"].tot_pf, 1.64)
 
 
 def test_overhead_pools(spark):
@@ -74,9 +79,9 @@ def test_overhead_pools(spark):
         i.dc_meters, overheads.bottom_up_by_type(e), overheads.rated_power_share(i.servers)
     ).collect()
     got = {(r.datacenter, r.type): r for r in pools}
-    assert close(got[("dc1", "compute")].perc, 0.546370968)
-    assert close(got[("dc1", "compute")].it_etba, 0.039470845)
-    assert close(got[("dc2", "network")].b_etba, 0.010322581)
+    assert close(got[("north", "compute")].perc, 0.5)
+    assert close(got[("north", "compute")].it_etba, 0.027216)
+    assert close(got[("coast", "network")].b_etba, 0.005)
 
 
 @pytest.mark.parametrize("materialised", [False, True])
@@ -84,15 +89,15 @@ def test_carbon_report(spark, scratch_dir, materialised):
     i = worked_inputs(spark)
     df = run_carbon_report(i, scratch_dir) if materialised else carbon_report(i)
     rows = df.collect()
-    assert len(rows) == 13
+    assert len(rows) == 8
     for r in rows:
         name = r.vm_name or r.servername
         exp = EXPECTED_REPORT[name]
         got = (r.bup, r.perc, r.it_oh, r.b_oh, r.tot_energy, r.loc, r.mar)
         assert all(close(g, x) for g, x in zip(got, exp)), (name, got, exp)
-    assert close(sum(r.tot_energy for r in rows), 0.28)
-    assert close(sum(r.loc for r in rows), 0.0745298)
-    assert close(sum(r.mar for r in rows), 0.02942)
+    assert close(sum(r.tot_energy for r in rows), 0.25)
+    assert close(sum(r.loc for r in rows), 0.016)
+    assert close(sum(r.mar for r in rows), 0.1125)
 
 
 def test_factors_joined_late_equal_factors_on_pools(spark):
@@ -108,19 +113,14 @@ def test_factors_joined_late_equal_factors_on_pools(spark):
     assert sorted(map(repr, late.collect())) == sorted(map(repr, carbon_report(i).collect()))
 
 
-# Observed energy of the metered servers: sum of average watts x 20 minutes.
-EXPECTED_OBSERVED = {
-    "GB00001": (700.0 + 680.0) * 20 / 60 * 1e-6,
-    "GB00002": (550.0 + 510.0) * 20 / 60 * 1e-6,
-    "GB00005": (600.0 + 610.0) * 20 / 60 * 1e-6,
-    "HK00001": (700.0 + 700.0) * 20 / 60 * 1e-6,
-}
+# Observed energy of the metered servers: average watts x hours of each reading, summed.
+EXPECTED_OBSERVED = {"oslo-a1": 0.0004, "oslo-a2": 0.0004, "oslo-s2": 0.0001, "faro-n1": 0.0001}
 
 
 def test_interval_energy_replaces_only_metered_rows(spark):
     i = worked_inputs(spark)
     rows = energy.server_energy(i.servers, i.readings, i.utilisation, measured="interval").collect()
-    assert len(rows) == 9
+    assert len(rows) == 7
     for r in rows:
         origin, acw, mm, bup = EXPECTED_ENERGY[r.servername]
         assert r.origin == origin and close(r.acw, acw) and close(r.mm, mm)
@@ -132,11 +132,10 @@ def test_interval_report_keeps_metered_totals(spark):
     rows = carbon_report(i, measured="interval").collect()
     assert sorted(r.vm_name or r.servername for r in rows) == sorted(EXPECTED_REPORT)
     # Overheads absorb whatever the servers do not: each data centre still adds up to its meters.
-    dc2 = sum(r.tot_energy for r in rows if r.datacenter == "dc2")
-    assert close(dc2, 0.02 + 0.04)
-    hk = {r.servername: r for r in rows if r.datacenter == "dc2"}
-    assert close(hk["HK00001"].bup, EXPECTED_OBSERVED["HK00001"])
-    assert close(hk["HK00002"].bup, EXPECTED_ENERGY["HK00002"][3])
+    coast = {r.servername: r for r in rows if r.datacenter == "coast"}
+    assert close(sum(r.tot_energy for r in coast.values()), 0.02 + 0.03)
+    assert close(coast["faro-n1"].bup, EXPECTED_OBSERVED["faro-n1"])
+    assert close(coast["faro-a1"].bup, EXPECTED_ENERGY["faro-a1"][3])
 
 
 def test_unknown_measured_method_is_refused(spark):
@@ -146,8 +145,8 @@ def test_unknown_measured_method_is_refused(spark):
 
 
 def _two_storage_locations():
-    # GB00006 made up as sitting in a second location, so dc1's storage pool spans two.
-    return [s if s[2] != "GB00006" else s[:5] + ("Ireland",) + s[6:] for s in SERVERS]
+    # One storage host sits in a second location, so the pool spans two.
+    return [s if s[2] != "oslo-s2" else s[:5] + ("Sweden",) + s[6:] for s in SERVERS]
 
 
 def test_split_location_repeats_rows_in_the_report(spark):
@@ -161,8 +160,8 @@ def test_single_pool_report_keeps_one_row_per_workload(spark):
     i = worked_inputs(spark, servers=_two_storage_locations())
     rows = carbon_report(i, one_location_per_pool=True).collect()
     assert sorted(r.vm_name or r.servername for r in rows) == sorted(EXPECTED_REPORT)
-    assert close(sum(r.tot_energy for r in rows if r.datacenter == "dc1"), 0.07 + 0.15)
-    # The storage pool keeps the location holding most of its energy (GB00005's), so
+    assert close(sum(r.tot_energy for r in rows if r.datacenter == "north"), 0.08 + 0.12)
+    # The storage pool keeps the location holding most of its energy (oslo-s1's), so
     # every figure equals the report on the clean inventory.
     for r in rows:
         exp = EXPECTED_REPORT[r.vm_name or r.servername]
