@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from energy_ledger.llm.components import connected_components
 from energy_ledger.llm.text import hash_words, whole_texts
 from energy_ledger.session import shared_table
 
@@ -64,6 +63,7 @@ def reply_order(messages: DataFrame) -> DataFrame:
     ``thread``, the turn of the first message of its thread, sorted by
     conversation, thread and turn. A message without a quote that was said
     before begins a thread. A passage said several times belongs to the first.
+    Rows that share a turn share its thread, that of their latest reply.
     A missing text counts as empty. Messages without a conversation or turn
     are returned and link to nothing. Repeated rows are all returned.
     """
@@ -75,14 +75,28 @@ def reply_order(messages: DataFrame) -> DataFrame:
     quoted = quoted.select("row", "conv_id", "turn", F.col("q.hash").alias("hash"))
     replies = quoted.join(said, ["conv_id", "hash"]).where("first < turn").groupBy("row", "conv_id", "turn")
     replies = shared_table(replies.agg(F.max("first").alias("reply_to")), "replies")
-    node = lambda turn: F.struct("conv_id", F.col(turn).alias("turn"))
-    threads = connected_components(replies.select(node("turn").alias("a"), node("reply_to").alias("b")))
-    threads = threads.select("node.conv_id", "node.turn", F.col("component.turn").alias("thread"))
-    found = parsed.join(replies.select("row", "reply_to"), "row", "left").join(threads, ["conv_id", "turn"], "left")
+    found = parsed.join(replies.select("row", "reply_to"), "row", "left").join(thread_starts(replies), ["conv_id", "turn"], "left")
     found = found.select("conv_id", "turn", "role", "text", "reply_to", F.coalesce("thread", "turn").alias("thread"))
     return found.orderBy("conv_id", "thread", "turn")
 
 
+def thread_starts(replies: DataFrame) -> DataFrame:
+    """``thread``, the first message that a chain of replies leads back to, for each turn that replies.
+
+    Every round takes a message as far back as the one it has reached already
+    got, so the number of rounds grows with the logarithm of the longest chain.
+    Messages that have reached the first one drop out of the rounds.
+    """
+    reached = replies.groupBy("conv_id", "turn").agg(F.max("reply_to").alias("thread")).withColumn("open", F.lit(True))
+    reached = shared_table(reached, "threads")
+    while not reached.where("open").isEmpty():
+        further = reached.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("open").alias("on"))
+        moved = reached.where("open").join(further, ["conv_id", "thread"], "left")
+        moved = moved.select("conv_id", "turn", F.coalesce("next", "thread").alias("thread"), F.coalesce("on", F.lit(False)).alias("open"))
+        reached = shared_table(moved.union(reached.where("NOT open")), "threads")
+    return reached.select("conv_id", "turn", "thread")
+
+
 def _parse(messages: DataFrame) -> DataFrame:
     quote = pa.struct([("level", pa.int32()), ("hash", pa.int64())])
     schema = "conv_id long, turn long, role string, text string, said array<long>, quotes array<struct<level: int, hash: long>>"

@@ -108,3 +108,12 @@ def test_replies_follow_quotes(spark):
     assert [(r.turn, r.reply_to, r.thread) for r in found if r.conv_id == 1] == [(0, None, 0), (2, 0, 0), (3, 2, 0), (1, None, 1), (4, 1, 1)]
     assert [r.text for r in found if r.conv_id == 1][1:3] == ["Friday is fine.", "Good, see you."]
     assert len(found) == len(rows) and all(r.reply_to is None for r in found if r.conv_id != 1)
+
+
+def test_long_chains_of_replies_are_one_thread(spark):
+    # Made-up messages: each quotes the one before, and turn 40 begins anew.
+    said = lambda turn: f"Remark number {turn} of this talk"
+    rows = [(1, t, "user", said(t) if t in (0, 40) else f"> {said(t - 1)}\n{said(t)}") for t in range(60)]
+    found = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.turn, r.thread) for r in found] == [(t, 0 if t < 40 else 40) for t in range(60)]
+    assert [r.reply_to for r in found] == [None if t in (0, 40) else t - 1 for t in range(60)]
