@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from energy_ledger.operators.joins import join_to_few
+
 POOL_COLUMNS = [
     "period", "datacenter", "locationname", "type", "it_energy", "b_etba", "bup", "perc", "it_etba",
 ]
@@ -113,18 +115,14 @@ def apportion_overheads(workloads: DataFrame, pools: DataFrame) -> DataFrame:
         "b_etba",
         *[c for c in pools.columns if c in ("loc_m", "mar_m")],
     )
-    cond = [
-        workloads["period"] == p["_p_period"],
-        workloads["datacenter"] == p["_p_dc"],
-        workloads["type"] == p["_p_type"],
-    ]
-    j = workloads.join(p, cond, "left")
+    keys = {"period": "_p_period", "datacenter": "_p_dc", "type": "_p_type"}
+    j = join_to_few(workloads, p, keys, deal_by=["servername", "vm_name"])
     perc = F.try_divide(F.col("bup"), F.col("_p_bup"))
     j = j.withColumn("perc", perc)
     j = j.withColumn("it_oh", F.col("perc") * F.col("it_etba"))
     j = j.withColumn("b_oh", F.col("perc") * F.col("b_etba"))
     j = j.withColumn("tot_energy", F.col("bup") + F.col("it_oh") + F.col("b_oh"))
-    return j.drop("_p_period", "_p_dc", "_p_type", "_p_bup", "it_etba", "b_etba")
+    return j.drop("_p_bup", "it_etba", "b_etba")
 
 
 def data_gap_detail(dc_meters: DataFrame, energy: DataFrame) -> DataFrame:
@@ -170,6 +168,42 @@ def overheads_by_fractions(gap: DataFrame, fractions: dict[str, float] | None =
     )
 
 
+def overheads_by_app(gap: DataFrame, apps: DataFrame, fractions: DataFrame) -> DataFrame:
+    """Spread each data-centre day's IT gap and building energy over server types, then over applications.
+
+    ``gap`` is :func:`data_gap_detail` output, ``apps`` has bottom-up energy
+    ``bup`` per period, datacenter, category and app_name, and ``fractions`` a
+    fraction per datacenter and category. A data centre without fractions takes
+    :data:`DEFAULT_FRACTIONS`. Within a category applications share by energy;
+    where there is none, the row without an application takes everything, so
+    nothing of the gap is lost.
+    """
+    entries = fractions.groupBy("datacenter", "category").agg(F.max("fraction").alias("fraction"))
+    stated = entries.groupBy("datacenter").agg(F.map_from_entries(F.collect_list(F.struct("category", "fraction"))).alias("stated"))
+    default = F.create_map(*[F.lit(x) for pair in DEFAULT_FRACTIONS.items() for x in pair])
+    metered = gap.join(stated, "datacenter", "left").select(
+        "period", "datacenter", "gap", "building_energy", F.coalesce("stated", default).alias("fractions")
+    )
+    key = ["period", "datacenter", "category"]
+    nobody = metered.select("period", "datacenter", F.explode(F.map_keys("fractions")).alias("category")).unionByName(apps.select(*key))
+    nobody = nobody.distinct().select(*key, F.lit(None).cast("string").alias("app_name"), F.lit(0.0).alias("bup"), F.lit(True).alias("added"))
+    rows = apps.select(*key, "app_name", "bup", F.lit(False).alias("added")).unionByName(nobody)
+    rows = rows.groupBy(*key, "app_name").agg(F.sum("bup").alias("bup"), F.min("added").alias("added"))
+    totals = apps.groupBy("period", "datacenter", F.col("category").alias("_category")).agg(F.sum("bup").alias("_total"))
+    j = rows.join(metered, ["period", "datacenter"]).join(totals.withColumnsRenamed({"period": "_period", "datacenter": "_dc"}), [
+        F.col("period") == F.col("_period"), F.col("datacenter") == F.col("_dc"), F.col("category").eqNullSafe(F.col("_category")),
+    ], "left")
+    idle = F.coalesce("_total", F.lit(0.0)) == 0
+    share = F.when(idle, F.col("app_name").isNull().cast("double")).otherwise(F.try_divide("bup", "_total"))
+    fraction = F.coalesce(F.try_element_at("fractions", "category"), F.lit(0.0))
+    j = j.filter(idle | ~F.col("added")).select(
+        *key, "app_name", fraction.alias("fraction"), "bup",
+        (fraction * F.col("gap") * share).alias("it_oh"),
+        (fraction * F.col("building_energy") * share).alias("b_oh"),
+    )
+    return j.withColumn("tot_energy", F.col("bup") + F.col("it_oh") + F.col("b_oh"))
+
+
 def workload_placement(servers: DataFrame, vms: DataFrame) -> DataFrame:
     """Distinct (period, datacenter, workload name) for hosts and the VMs on them."""
     hosts = servers.filter(F.col("servername").isNotNull()).select(

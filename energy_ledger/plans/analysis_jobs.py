@@ -8,6 +8,7 @@ DuckDB SQL over views named after the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from energy_ledger.operators import (
     allocation,
@@ -15,6 +16,7 @@ from energy_ledger.operators import (
     energy,
     mapping,
     overheads,
+    power_model,
     profiles,
     quality,
     reporting,
@@ -32,13 +34,13 @@ from energy_ledger.plans.energy_jobs import (
     vm_weight_rows,
 )
 from energy_ledger.plans.sql_parts import month, pf_sql, rounded_select, utc_date, with_ctes
-from energy_ledger.session import use_utc
+from energy_ledger.session import shared_table, use_utc
 from energy_ledger.sources.tables import Tables
 
 
-def _split(t: Tables) -> DataFrame:
+def _split(t: Tables, bottom_up: DataFrame | None = None) -> DataFrame:
     kept = mapping.drop_infrastructure_services(t.app_instances)
-    return mapping.split_by_service(report_rows(t), kept)
+    return mapping.split_by_service(report_rows(t, bottom_up), kept)
 
 
 # --- methodology refinements -------------------------------------------------
@@ -111,14 +113,32 @@ def app_carbon_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_carbon_by_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: bottom-up energy plus overheads apportioned by instance count."""
     t = tables_for(spark, data_dir)
-    gap = overheads.data_gap_detail(t.dc_meters, bottom_up_energy(t))
+    bottom_up = shared_table(bottom_up_energy(t), "server-energy")
+    gap = overheads.data_gap_detail(t.dc_meters, bottom_up)
     placement = overheads.workload_placement(t.server_inventory, t.vm_inventory)
     by_inst = overheads.overheads_by_instances(gap, placement, t.app_instances)
     return rounded(
-        reporting.app_carbon_by_instances(by_inst, _split(t), t.server_inventory, t.emission_factors)
+        reporting.app_carbon_by_instances(by_inst, _split(t, bottom_up), t.server_inventory, t.emission_factors)
     )
 
 
+def app_energy_by_dc_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per application with overheads split by each data centre's own fractions per server type."""
+    t = tables_for(spark, data_dir)
+    bottom_up = shared_table(bottom_up_energy(t), "server-energy")
+    apps = _split(t, bottom_up).groupBy("period", "datacenter", F.col("type").alias("category"), "app_name").agg(
+        F.coalesce(F.sum("bup"), F.lit(0.0)).alias("bup")
+    )
+    gap = overheads.data_gap_detail(t.dc_meters, bottom_up)
+    return rounded(overheads.overheads_by_app(gap, shared_table(apps, "app-energy"), t.overhead_fractions))
+
+
+def learned_server_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured and learned average watts of every server and day, and its energy from them."""
+    t = tables_for(spark, data_dir)
+    return rounded(power_model.learned_power(t.server_inventory, t.power_readings, t.cpu_utilisation, t.hardware_inventory))
+
+
 # --- quality and conservation checks --------------------------------------------
 
 

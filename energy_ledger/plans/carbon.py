@@ -96,6 +96,7 @@ def carbon_report(
     reuse_energy: bool = True,
     measured: str = "mean",
     one_location_per_pool: bool = False,
+    bottom_up: DataFrame | None = None,
 ) -> DataFrame:
     """Daily energy and CO2e per VM or host.
 
@@ -107,11 +108,13 @@ def carbon_report(
     :func:`energy_ledger.operators.energy.server_energy`).
     ``one_location_per_pool`` keys overhead pools by data centre and type
     only (see :func:`energy_ledger.operators.overheads.bottom_up_by_pool`).
+    ``bottom_up`` is server energy that the caller has computed already.
     """
     i = inputs.restricted(start, end)
-    e = energy.server_energy(i.servers, i.readings, i.utilisation, measured=measured)
-    if reuse_energy:
-        e = shared_table(e, "server-energy")
+    e = bottom_up
+    if e is None:
+        e = energy.server_energy(i.servers, i.readings, i.utilisation, measured=measured)
+        e = shared_table(e, "server-energy") if reuse_energy else e
     w = allocation.vm_weights(i.vms, i.utilisation, i.servers)
     v = allocation.allocate_to_vms(e, w)
     shares = overheads.rated_power_share(i.servers)

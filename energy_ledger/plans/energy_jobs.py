@@ -256,9 +256,9 @@ def carbon_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(report)
 
 
-def report_rows(t: Tables) -> DataFrame:
-    """The carbon report as a lazy plan over ``t`` (no stages written)."""
-    return carbon_report(ReportInputs.from_tables(t))
+def report_rows(t: Tables, bottom_up: DataFrame | None = None) -> DataFrame:
+    """The carbon report as a lazy plan over ``t`` (no stages written), from server energy if it is there already."""
+    return carbon_report(ReportInputs.from_tables(t), bottom_up=bottom_up)
 
 
 CARBON_REPORT_SQL = rounded_select(with_ctes(["carbon_report"], "SELECT * FROM carbon_report"), REPORT_COLS)

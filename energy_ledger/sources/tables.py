@@ -73,6 +73,8 @@ SCHEMAS: dict[str, StructType] = {
         # One row per hardware item serving a physical host.
         "hardware_inventory": "hw_key bigint, servername string, manufacturer string, model string, "
         "max_watts double, serial_number string",
+        # Part of a data centre's overheads that each server type bears.
+        "overhead_fractions": "datacenter string, category string, fraction double",
         # Application or service instances on a host or VM.
         "app_instances": "instance_id bigint, app_name string, servername string, category string, "
         "environment string",
@@ -133,6 +135,10 @@ class Tables:
     def factor_candidates(self) -> DataFrame:
         return self._load("factor_candidates")
 
+    @cached_property
+    def overhead_fractions(self) -> DataFrame:
+        return self._load("overhead_fractions")
+
     @cached_property
     def inventory_pages(self) -> DataFrame:
         return self._load("inventory_pages")

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from energy_ledger.operators import telemetry
+from energy_ledger.session import shared_table
 from energy_ledger.sources.tables import SCHEMAS, load_table
 
 PROGRESS_SCHEMA = StructType([
@@ -96,8 +97,9 @@ def start_poll_stream(
         ).select(F.col("period").alias("_period"), F.col("servername").alias("_host")).distinct()
         cond = [F.to_date(batch["polled_at"]) == hosts["_period"], batch["hostname"] == hosts["_host"]]
         counted = batch.join(hosts, cond, "left_semi")
-        telemetry.extract_power_metrics(counted).write.mode("overwrite").parquet(_batch_dir(sink, "readings", batch_id))
-        telemetry.poll_failures(counted).write.mode("overwrite").parquet(_batch_dir(sink, "failures", batch_id))
+        polls = shared_table(telemetry.parse_polls(counted), "parsed-polls")
+        telemetry.extract_power_metrics(polls).write.mode("overwrite").parquet(_batch_dir(sink, "readings", batch_id))
+        telemetry.poll_failures(polls).write.mode("overwrite").parquet(_batch_dir(sink, "failures", batch_id))
 
     return _run(responses, handle, checkpoint, available_now, interval)
 
