@@ -56,12 +56,13 @@ def test_daily_stream_restart_and_late_rows(spark, scratch_dir):
     assert [r.averageconsumedwatts for r in rs.late_rows_from_sink(spark, sink).collect()] == [999.0]
 
 
-def test_hourly_stream_equals_batch(spark, scratch_dir):
+def test_hourly_stream_with_restarts_equals_batch(spark, scratch_dir):
     rows = made_up_readings()
     landing, sink, cp = (os.path.join(scratch_dir, x) for x in ("in", "sink", "cp"))
     for i in range(0, len(rows), 300):
         land(spark, rows[i:i + 300], "power_readings", landing, i)
-    rs.start_hourly_power_stream(rs.landed_stream(spark, landing, "power_readings"), sink, cp).awaitTermination()
+        # The stream stops after each landing and goes on from its checkpoint.
+        rs.start_hourly_power_stream(rs.landed_stream(spark, landing, "power_readings"), sink, cp).awaitTermination()
     df = spark.createDataFrame(rows, SCHEMAS["power_readings"])
     batch = df.groupBy(F.date_trunc("hour", "ts").alias("hour"), "servername").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("averageconsumedwatts").alias("avg_watts"),
