@@ -45,7 +45,17 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
+# Only looks ahead, so an account is also found after something that begins like one.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+))")
+IBAN_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
+#: Characters of a bank account number by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_LENGTHS.items() for country in countries.split()}
 LOCAL_PHONE = re.compile(r"(?<![+0-9A-Za-z])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9A-Za-z])")
 NATIONAL_ID = re.compile(r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])")
 LIKELY = re.compile(r"[0-9@]")
@@ -73,7 +83,7 @@ def mod_97(account: str) -> bool:
 
 
 def find_spans(text: str) -> list[Span]:
-    """All spans by start, then kind. A match that fails its check is not tried again shorter."""
+    """All spans by start, then kind. Of the base kinds, a match that fails its check is not tried again shorter."""
     if not LIKELY.search(text):
         return []
     found = [("email", a, b, False) for a, b in _emails(text)]
@@ -83,7 +93,7 @@ def find_spans(text: str) -> list[Span]:
     digits = lambda m: sum(map(str.isdigit, m[0]))
     found += [("card", *m.span(), True) for m in CARD.finditer(text) if 12 <= digits(m) <= 19 and luhn(m[0])]
     found += [("phone", *m.span(), False) for m in PHONE.finditer(text) if 9 <= digits(m) <= 15]
-    found += [("iban", *m.span(), True) for m in IBAN.finditer(text) if mod_97(m[0])]
+    found += [("iban", a, b, True) for a, b in _accounts(text)]
     taken = [(a, b) for _, a, b, _ in found]
     for kind, pattern in (("local_phone", LOCAL_PHONE), ("national_id", NATIONAL_ID)):
         for m in pattern.finditer(text):
@@ -108,6 +118,29 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free = m.end()
 
 
+def _accounts(text: str) -> list[tuple[int, int]]:
+    # What follows an account can look like more of it, so the country tells where it ends. For
+    # other countries the longest with right check digits counts, in the room that these leave.
+    starts, found = [(m.start(), m.end(1), IBAN_LENGTHS.get(m[1][:2])) for m in IBAN.finditer(text)], []
+    for listed in (True, False):
+        taken, free = iter([*found, (len(text), len(text))]), 0
+        begin, after = next(taken)
+        for start, end, length in starts:
+            while after <= start:
+                begin, after = next(taken)
+            if bool(length) != listed or start < free or start >= begin:
+                continue
+            for last in range(min(end, begin), start + 14, -1):
+                if not IBAN_END.match(text, last):
+                    continue
+                size = last - start - text.count(" ", start, last)
+                if size >= 15 and size == (length or size) and mod_97(text[start:last]):
+                    found.append((start, last))
+                    free = last
+                    break
+    return found
+
+
 def _score(text: str, kind: str, start: int, end: int, checked: bool) -> float:
     near = CONTEXT[kind].search(text, max(0, start - WINDOW), end + WINDOW)
     return round(min(1.0, PATTERN_SCORE[kind] + CHECKED * checked + NEARBY * bool(near)), 2)

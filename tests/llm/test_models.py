@@ -25,7 +25,23 @@ def test_spans(text, want):
     assert [f"{s.kind}:{s.start}:{s.end}" for s in find_spans(text)] == want
 
 
+@pytest.mark.parametrize("after", [" Bank", " BIC COBADEFF", " 500 EUR", " 12", ", BIC X", " DE89 3704 0044 0532 0130 00"])
+@pytest.mark.parametrize("before", ["", "REF AB12 "])
+@pytest.mark.parametrize("account", ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"])
+def test_accounts_end_where_their_country_says(account, before, after):
+    # The accounts are published examples.
+    found = [s for s in find_spans(before + account + after) if s.kind == "iban"]
+    assert (found[0].start, found[0].end) == (len(before), len(before + account))
+    assert len(found) == 1 + after.startswith(" DE")
+
+
+def test_accounts_of_unlisted_countries_have_any_length():
+    # A made-up account: the check digits are right for a country code that is not in use.
+    assert [(s.start, s.end) for s in find_spans("XX57 1234 5678 9012 345 Bank") if s.kind == "iban"] == [(0, 23)]
+
+
 def test_long_runs_take_linear_time(spark):
+    assert find_spans("AA11 " * 100_000) == []
     assert find_spans("1" * 300_000 + "a" * 300_000 + "@" + "+" * 300_000 + "1" * 300_000) == []
     frame = spark.createDataFrame([(1, None), (1, None), (None, "a@b.cd")], "doc_id long, text string")
     assert sorted(len(r.spans) for r in personal_data(frame).collect()) == [0, 0, 1]
