@@ -3,7 +3,9 @@
 A message quotes by putting ``>`` before each line, once more for each level.
 Quoted passages are looked up by hash among what was said before in the same
 conversation. The latest message that a first-level quote leads to is the one
-replied to. Replies make threads, and the quotes themselves are taken out.
+replied to. If there is none, as when that message had no text of its own,
+the quotes of the next level count, and so on. Replies make threads, and the
+quotes themselves are taken out.
 """
 
 from __future__ import annotations
@@ -59,10 +61,10 @@ def reply_order(messages: DataFrame) -> DataFrame:
     """Messages without quotes, thread by thread, each after the one it replies to.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. Returns
-    these with ``reply_to``, the turn of the message replied to, and
-    ``thread``, the turn of the first message of its thread, sorted by
-    conversation, thread and turn. A message without a quote that was said
-    before begins a thread. A passage said several times belongs to the first.
+    these with ``reply_to``, the turn of the message replied to or else of the
+    nearest one before it that the quotes lead to, and ``thread``, the turn of
+    the first message of its thread, sorted by conversation, thread and turn.
+    A message without a quote that was said before begins a thread. A passage said several times belongs to the first.
     Rows that share a turn share its thread, that of their latest reply.
     A missing text counts as empty. Messages without a conversation or turn
     are returned and link to nothing. Repeated rows are all returned.
@@ -71,10 +73,10 @@ def reply_order(messages: DataFrame) -> DataFrame:
     placed = parsed.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
     said = placed.select("conv_id", "turn", F.explode("said").alias("hash"))
     said = said.groupBy("conv_id", "hash").agg(F.min("turn").alias("first"))
-    quoted = placed.select("row", "conv_id", "turn", F.explode("quotes").alias("q")).where("q.level = 1")
-    quoted = quoted.select("row", "conv_id", "turn", F.col("q.hash").alias("hash"))
+    quoted = placed.select("row", "conv_id", "turn", F.explode("quotes").alias("q"))
+    quoted = quoted.select("row", "conv_id", "turn", F.col("q.hash").alias("hash"), (-F.col("q.level")).alias("depth"))
     replies = quoted.join(said, ["conv_id", "hash"]).where("first < turn").groupBy("row", "conv_id", "turn")
-    replies = shared_table(replies.agg(F.max("first").alias("reply_to")), "replies")
+    replies = shared_table(replies.agg(F.max(F.struct("depth", "first"))["first"].alias("reply_to")), "replies")
     found = parsed.join(replies.select("row", "reply_to"), "row", "left").join(thread_starts(replies), ["conv_id", "turn"], "left")
     found = found.select("conv_id", "turn", "role", "text", "reply_to", F.coalesce("thread", "turn").alias("thread"))
     return found.orderBy("conv_id", "thread", "turn")

@@ -133,3 +133,14 @@ def test_long_chains_of_replies_are_one_thread(spark):
     found = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert [(r.turn, r.thread) for r in found] == [(t, 0 if t < 40 else 40) for t in range(60)]
     assert [r.reply_to for r in found] == [None if t in (0, 40) else t - 1 for t in range(60)]
+
+
+def test_deeper_quotes_place_replies_to_messages_not_found(spark):
+    # Made-up messages: turn 2 has no text of its own, and what turn 5 quotes at the first level was never said here.
+    rows = [
+        (1, 0, "user", "Shall we meet on Friday?"), (1, 1, "user", "Who has the key?"), (1, 2, "user", "> Shall we meet on Friday?"),
+        (1, 3, "user", "> > Shall we meet on Friday?\nFriday is fine."), (1, 4, "user", "> > Who has the key?\n> Friday is fine.\nGood."),
+        (1, 5, "user", "> > > Who has the key?\n> > Good.\n> Said elsewhere.\nSee you."),
+    ]
+    found = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.turn, r.reply_to, r.thread) for r in found] == [(0, None, 0), (2, 0, 0), (3, 0, 0), (4, 3, 0), (5, 4, 0), (1, None, 1)]
