@@ -28,14 +28,22 @@ PATTERN_SCORE = {"email": 0.8, "ip": 0.5, "card": 0.4, "phone": 0.6, "iban": 0.4
 CHECKED, NEARBY, ENOUGH = 0.4, 0.2, 0.5
 #: Characters before and after a span in which a context word counts.
 WINDOW = 40
+#: Context words in English, German, French and Spanish.
+PHONE_WORDS = (
+    "phone tel telephone call mobile fax "
+    "telefon telefonnummer rufnummer handy handynummer mobil mobilnummer mobiltelefon anruf anrufen telefax "
+    "téléphone téléphonez tél portable appel appeler appelez télécopie "
+    "teléfono telefono teléfonos móvil movil celular llamar llame llama llamada"
+)
 CONTEXT = {
-    "email": "mail email e-mail contact write",
-    "ip": "ip address host server client",
-    "card": "card visa mastercard credit debit payment",
-    "phone": "phone tel telephone call mobile fax",
-    "iban": "iban account bank transfer",
-    "local_phone": "phone tel telephone call mobile fax",
-    "national_id": "ssn social security identity id-number",
+    "email": "mail email e-mail contact write kontakt schreiben courriel contacter écrire écrivez correo contacto escribir escriba",
+    "ip": "ip address host server client adresse rechner serveur hôte dirección servidor cliente",
+    "card": "card visa mastercard credit debit payment karte kreditkarte zahlung carte crédit paiement tarjeta crédito débito pago",
+    "phone": PHONE_WORDS,
+    "iban": "iban account bank transfer konto kontonummer bankverbindung überweisung compte banque virement cuenta banco transferencia",
+    "local_phone": PHONE_WORDS,
+    "national_id": "ssn social security identity id-number sozialversicherung sozialversicherungsnummer ausweis ausweisnummer "
+    "personalausweis sécurité sociale identité seguridad identidad dni",
 }
 CONTEXT = {kind: re.compile(rf"\b(?:{'|'.join(words.split())})\b", re.I) for kind, words in CONTEXT.items()}
 
@@ -56,7 +64,11 @@ IBAN_LENGTHS = {
     30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
 }
 IBAN_LENGTHS = {country: length for length, countries in IBAN_LENGTHS.items() for country in countries.split()}
-LOCAL_PHONE = re.compile(r"(?<![+0-9A-Za-z])\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9A-Za-z])")
+# The second line has the pairs of digits that French and Spanish numbers are written in.
+LOCAL_PHONE = re.compile(
+    r"(?<![+0-9A-Za-z])(?:\(?0?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2})(?![0-9A-Za-z])"
+)
 NATIONAL_ID = re.compile(r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])")
 LIKELY = re.compile(r"[0-9@]")
 
@@ -98,7 +110,9 @@ def find_spans(text: str) -> list[Span]:
     for kind, pattern in (("local_phone", LOCAL_PHONE), ("national_id", NATIONAL_ID)):
         for m in pattern.finditer(text):
             if CONTEXT[kind].search(text, max(0, m.start() - WINDOW), m.end() + WINDOW):
-                if not any(a < m.end() and m.start() < b for a, b in taken):
+                # The first four pairs of a number with dots look like an IP address; the whole number still counts.
+                inside = lambda a, b: m.start() <= a and b <= m.end() and b - a < m.end() - m.start()
+                if not any(a < m.end() and m.start() < b and not inside(a, b) for a, b in taken):
                     found.append((kind, *m.span(), False))
     spans = [Span(kind, a, b, _score(text, kind, a, b, checked)) for kind, a, b, checked in found]
     order = BASE_KINDS + MORE_KINDS

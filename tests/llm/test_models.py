@@ -35,6 +35,17 @@ def test_accounts_end_where_their_country_says(account, before, after):
     assert len(found) == 1 + after.startswith(" DE")
 
 
+@pytest.mark.parametrize("text, kind", [
+    ("Telefon 030 123 4567", "local_phone"), ("Handynummer: 0171 1234567", "local_phone"), ("téléphone 01 23 45 67 89", "local_phone"),
+    ("Tél. 01.23.45.67.89", "local_phone"), ("teléfono 912 345 678", "local_phone"), ("móvil 612 34 56 78", "local_phone"),
+    ("Sozialversicherungsnummer 123-45-6789", "national_id"), ("numéro de sécurité sociale 123-45-6789", "national_id"),
+    ("documento de identidad 123-45-6789", "national_id"),
+])
+def test_context_in_other_languages(text, kind):
+    # The numbers are made up.
+    assert [(s.kind, s.end) for s in find_spans(text)] [-1:] == [(kind, len(text))]
+
+
 def test_accounts_of_unlisted_countries_have_any_length():
     # A made-up account: the check digits are right for a country code that is not in use.
     assert [(s.start, s.end) for s in find_spans("XX57 1234 5678 9012 345 Bank") if s.kind == "iban"] == [(0, 23)]
