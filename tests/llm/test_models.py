@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from energy_ledger.llm import text_scores
+from energy_ledger.llm import quotations, text_scores
 from energy_ledger.llm.languages import languages, learn_languages
 from energy_ledger.llm.personal_data import find_spans, personal_data
 from energy_ledger.llm.quotations import reply_order
@@ -155,3 +155,15 @@ def test_deeper_quotes_place_replies_to_messages_not_found(spark):
     ]
     found = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert [(r.turn, r.reply_to, r.thread) for r in found] == [(0, None, 0), (2, 0, 0), (3, 0, 0), (4, 3, 0), (5, 4, 0), (1, None, 1)]
+
+
+@pytest.mark.parametrize("span_turns", [1000, 2])
+def test_repeated_passages_belong_to_the_latest_before(spark, monkeypatch, span_turns):
+    monkeypatch.setattr(quotations, "SPAN_TURNS", span_turns)
+    # Made-up messages: "ok" is said at turns 1, 7 and 10, and at turn 3 with another line.
+    rows = [(1, t, "user", f"Remark number {t}") for t in (0, 2, 4, 5, 6)] + [(1, t, "user", "Ok.") for t in (1, 7, 10)] + [
+        (1, 3, "user", "Ok.\nFriday is fine."), (1, 8, "user", "> Ok.\nGood."), (1, 9, "user", "> Ok.\n> Friday is fine.\nSee you."),
+        (1, 11, "user", "> ok\nBye."),
+    ]
+    found = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in found if r.reply_to is not None} == {8: 7, 9: 3, 11: 10}
