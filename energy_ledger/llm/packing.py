@@ -28,6 +28,8 @@ from energy_ledger.session import shared_table
 GROUP_PIECES = 50_000
 #: Fillings that bin completion tries in a group before it keeps what it has.
 SEARCH_STEPS = 20_000
+#: Further fillings for each bin with padding, since every solution takes one step a bin.
+BIN_STEPS = 4
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -139,14 +141,15 @@ def improve(contents: list[list[int]], lengths: list[int], capacity: int) -> lis
     return full + [[items[length].pop() for length in x] for x in better]
 
 
-def complete_bins(counts: dict[int, int], capacity: int, incumbent: int, steps: int = SEARCH_STEPS) -> list[list[int]] | None:
+def complete_bins(counts: dict[int, int], capacity: int, incumbent: int) -> list[list[int]] | None:
     """Pack so many pieces of each length into fewer bins than ``incumbent``, or None.
 
     Depth-first branch and bound. A level of the search is one bin; its
     branches are the fillings around the largest piece left, least padding
-    first. ``steps`` bounds the fillings tried, so the best known solution
-    may stand although a better one exists.
+    first. The number of fillings tried is bounded in proportion to the bins,
+    so the best known solution may stand although a better one exists.
     """
+    steps = SEARCH_STEPS + BIN_STEPS * incumbent
     total, best = sum(length * n for length, n in counts.items()), None
     left = dict(counts)
     while incumbent > -(-total // capacity):

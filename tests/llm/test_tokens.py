@@ -78,3 +78,9 @@ def test_bin_completion_beats_best_fit():
     number, offset = pack(lengths, 10)
     assert len(set(number)) == 4 and np.bincount(number, lengths).max() == 10
     assert all(offset[i] == sum(lengths[j] for j in range(10) if number[j] == number[i] and offset[j] < offset[i]) for i in range(10))
+
+
+def test_bin_completion_reaches_the_end_of_many_bins():
+    lengths = np.repeat([4, 3], [24_000, 48_000])  # one 4 and two 3 fill a bin of 10
+    number, _ = pack(lengths, 10)
+    assert len(set(number)) == 24_000 and np.bincount(number, lengths).max() == 10
