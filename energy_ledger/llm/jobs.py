@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from energy_ledger.llm import exact_dedup, languages, packing, personal_data, severity, simhash, templates, text_scores, token_codes
+from energy_ledger.llm import (
+    credentials, exact_dedup, languages, packing, personal_data, ranked_search, repeated_runs, severity, simhash, templates, text_scores,
+    token_codes,
+)
 from energy_ledger.session import scratch_path
 
 
@@ -46,14 +49,16 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents: counts by kind, all spans, and a checksum of the basic kinds."""
-    found = personal_data.personal_data(table(spark, data_dir, "documents"))
+    return span_digests(personal_data.personal_data(table(spark, data_dir, "documents")), personal_data.BASE_KINDS)
+
+
+def span_digests(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the basic kinds of spans, a checksum of their places, and all spans as text."""
     place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
-    basic = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
+    basic = F.filter("spans", lambda s: s["kind"].isin(*base_kinds))
     joined = lambda spans: F.array_join(F.transform(spans, place), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select(
-        "doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(joined(basic), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
-    )
+    return found.select("doc_id", *map(count, base_kinds), F.sha2(joined(basic), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +92,29 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "text", held_out(10).alias("held_out"))
     found = text_scores.text_scores(documents)
     return found.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each question of the benchmark best."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: counts by kind, all spans, and a checksum of the basic kinds."""
+    documents = table(spark, data_dir, "documents")
+    return span_digests(credentials.secrets(documents, credentials.word_costs(documents)), credentials.BASE_KINDS)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Repeated runs of each document: their number, the longest, and checksums of all runs and of the text without them."""
+    found = repeated_runs.repeated_runs(documents)
+    # The first of the longest, then of the shortest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    found = found.withColumn("run", F.when(F.size("runs") > 0, longest))
+    length, start, period = F.col("run.length"), -F.col("run.col2"), -F.col("run.col3")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
