@@ -1,44 +1,28 @@
-"""Streaming power readings: poll collection, daily and hourly power, kept up to date.
-
-All three queries write through ``foreachBatch`` into folders keyed by the
-micro-batch id, each overwritten as a whole when its batch runs. A batch
-replayed after a failure (same id, same input, as the checkpoint
-guarantees) therefore rewrites exactly what it wrote before, so a stop and
-restart neither loses nor duplicates rows. The final tables are read back
-from those folders.
+"""Streams of power data: poll collection, and daily power, hourly power and polling outages kept up to date.
 
 * :func:`start_poll_stream` turns landed power-API responses into readings
   and failures, keeping only hosts in that day's inventory (reloaded every
-  batch, since the host list changes daily).
-* :func:`start_daily_power_stream` keeps per-server daily power. Each batch
-  contributes partial sums; a row whose day closed more than the allowed
-  lateness before the event-time high-water mark of earlier batches is
-  written to a ``late`` folder instead of being silently dropped.
-* :func:`start_hourly_power_stream` uses Spark's own watermark and tumbling
-  windows in update mode; the latest update of each window wins.
+  batch, since the host list changes daily). Each batch has folders of its own
+  that a replay overwrites, so a stop and restart neither loses nor repeats rows.
+* :data:`DAILY_POWER`, :data:`HOURLY_POWER` and :data:`POLLED_SPANS` are results
+  by day for :func:`energy_ledger.streaming.day_store.start_day_stream`.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from energy_ledger.operators import telemetry
-from energy_ledger.session import shared_table
+from energy_ledger.operators import outages, telemetry
 from energy_ledger.sources.tables import SCHEMAS, load_table
-
-PROGRESS_SCHEMA = StructType([
-    StructField("high_water_mark", TimestampType(), True),
-    StructField("batch_rows", LongType(), True),
-])
+from energy_ledger.streaming.day_store import DayResults, day_results, read_if_there, run_stream
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Read Parquet files landing in ``landing_dir`` as a stream of ``table`` rows."""
     return (
         spark.readStream.schema(SCHEMAS[table])
@@ -52,21 +36,6 @@ def _batch_dir(root: str, part: str, batch_id: int) -> str:
     return os.path.join(root, part, f"batch_id={batch_id}")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
-
-
-def _read_part(spark: SparkSession, root: str, part: str, schema: StructType) -> DataFrame:
-    """All batch folders of one output part (empty with ``schema`` if none was written)."""
-    path = os.path.join(root, part)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # --- poll collection ------------------------------------------------------------------
 
 
@@ -82,7 +51,8 @@ def start_poll_stream(
 
     A response counts only if its hostname is a server of the inventory
     snapshot for the UTC day it was polled; the inventory is read afresh in
-    every batch.
+    every batch. The parsed responses of the latest batch stay in ``parsed``
+    until the next one replaces them.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -97,175 +67,60 @@ def start_poll_stream(
         ).select(F.col("period").alias("_period"), F.col("servername").alias("_host")).distinct()
         cond = [F.to_date(batch["polled_at"]) == hosts["_period"], batch["hostname"] == hosts["_host"]]
         counted = batch.join(hosts, cond, "left_semi")
-        polls = shared_table(telemetry.parse_polls(counted), "parsed-polls")
+        parsed, path = telemetry.parse_polls(counted), os.path.join(sink, "parsed")
+        parsed.write.mode("overwrite").parquet(path)
+        polls = spark.read.schema(parsed.schema).parquet(path)
         telemetry.extract_power_metrics(polls).write.mode("overwrite").parquet(_batch_dir(sink, "readings", batch_id))
         telemetry.poll_failures(polls).write.mode("overwrite").parquet(_batch_dir(sink, "failures", batch_id))
 
-    return _run(responses, handle, checkpoint, available_now, interval)
+    return run_stream(responses, handle, checkpoint, available_now, interval)
 
 
 def poll_stream_readings(spark: SparkSession, sink: str) -> DataFrame:
     """The readings written by :func:`start_poll_stream` so far."""
     schema = SCHEMAS["power_readings"]
-    return _read_part(spark, sink, "readings", schema).select(*schema.fieldNames())
+    return read_if_there(spark, os.path.join(sink, "readings"), schema).select(*schema.fieldNames())
 
 
 def poll_stream_failures(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """The failures written by :func:`start_poll_stream` so far."""
-    return _read_part(spark, sink, "failures", schema).select(*schema.fieldNames())
-
-
-# --- daily power ------------------------------------------------------------------------
-
-PARTIAL_SCHEMA = StructType.fromJson({
-    "type": "struct",
-    "fields": [
-        {"name": "period", "type": "date", "nullable": True, "metadata": {}},
-        {"name": "servername", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "watts_sum", "type": "double", "nullable": True, "metadata": {}},
-        {"name": "watts_count", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "mm", "type": "double", "nullable": True, "metadata": {}},
-        {"name": "n_readings", "type": "long", "nullable": True, "metadata": {}},
-    ],
-})
+    return read_if_there(spark, os.path.join(sink, "failures"), schema).select(*schema.fieldNames())
 
 
-def _high_water_mark(spark: SparkSession, sink: str, before_batch: int):
-    """Largest event time seen in batches before ``before_batch`` (None if none).
+# --- results by day ---------------------------------------------------------------------
 
-    Each batch records the running maximum up to and including itself, so
-    only the previous batch's progress is read, however long the stream.
-    """
-    if before_batch == 0:
-        return None
-    try:
-        prev = spark.read.schema(PROGRESS_SCHEMA).parquet(_batch_dir(sink, "progress", before_batch - 1))
-    except AnalysisException:
-        return None
-    rows = prev.collect()
-    return rows[0].high_water_mark if rows else None
-
-
-def start_daily_power_stream(
-    readings: DataFrame,
-    sink: str,
-    checkpoint: str,
-    lateness_seconds: int = 3 * 86400,
-    available_now: bool = True,
-    interval: str = "20 minutes",
-) -> StreamingQuery:
-    """Keep daily power per server up to date from a readings stream.
 
-    A day closes once the event-time high-water mark of earlier batches is
-    more than ``lateness_seconds`` past the day's end; rows arriving for a
-    closed day go to the ``late`` folder, all others add partial sums to the
-    ``partials`` folder. Partial sums are combined when the result is read.
-    """
+def _power_sums(*keys: str) -> DayResults:
+    """Sums of watts and minutes by some keys."""
+    sums = ("watts", "measured", "minutes", "readings")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        hwm = _high_water_mark(spark, sink, batch_id)
-        day_end = F.to_timestamp(F.date_add(F.to_date("ts"), 1))
-        if hwm is None:
-            late = F.lit(False)
-        else:
-            late = (F.unix_seconds(day_end) + F.lit(lateness_seconds)) <= F.lit(int(hwm.timestamp()))
-        # The batch feeds three outputs; keep it for the duration of this batch only.
-        marked = batch.withColumn("_late", late).persist()
-        try:
-            marked.filter(F.col("_late")).drop("_late").write.mode("overwrite").parquet(
-                _batch_dir(sink, "late", batch_id)
-            )
-            partial = marked.filter(~F.col("_late")).groupBy(F.to_date("ts").alias("period"), "servername").agg(
-                F.sum("averageconsumedwatts").alias("watts_sum"),
-                F.count("averageconsumedwatts").alias("watts_count"),
-                F.sum("intervalinmin").alias("mm"),
-                F.count(F.lit(1)).alias("n_readings"),
-            )
-            partial.write.mode("overwrite").parquet(_batch_dir(sink, "partials", batch_id))
-            seen = F.max("ts") if hwm is None else F.greatest(F.max("ts"), F.lit(hwm).cast("timestamp"))
-            progress = marked.agg(seen.alias("high_water_mark"), F.count(F.lit(1)).alias("batch_rows"))
-            progress.write.mode("overwrite").parquet(_batch_dir(sink, "progress", batch_id))
-        finally:
-            marked.unpersist()
-
-    return _run(readings, handle, checkpoint, available_now, interval)
-
-
-def daily_power_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Daily power per server and day, combined from the stream's partial sums."""
-    p = _read_part(spark, sink, "partials", PARTIAL_SCHEMA)
-    g = p.groupBy("period", "servername").agg(
-        F.sum("watts_sum").alias("_s"),
-        F.sum("watts_count").alias("_c"),
-        F.sum("mm").alias("mm"),
-        F.sum("n_readings").alias("n_readings"),
-    )
-    return g.select(
-        "period", "servername",
-        F.try_divide(F.col("_s"), F.col("_c")).alias("acw"),
-        "mm", "n_readings",
-    )
+    def partial(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("hour", F.date_trunc("hour", "ts")).groupBy(*keys).agg(
+            F.sum("averageconsumedwatts").alias("watts"), F.count("averageconsumedwatts").alias("measured"),
+            F.sum("intervalinmin").alias("minutes"), F.count("*").alias("readings"),
+        )
 
+    return DayResults(partial, lambda parts: parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums)))
 
-def late_rows_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Readings the daily stream kept apart because their day had closed."""
-    schema = SCHEMAS["power_readings"]
-    return _read_part(spark, sink, "late", schema).select(*schema.fieldNames())
 
+DAILY_POWER = _power_sums("period", "servername")
+HOURLY_POWER = _power_sums("period", "hour", "servername")
+POLLED_SPANS = DayResults(outages.polled_spans, outages.merge_spans)
 
-# --- hourly power -------------------------------------------------------------------------
 
-HOURLY_SCHEMA = StructType.fromJson({
-    "type": "struct",
-    "fields": [
-        {"name": "hour", "type": "timestamp", "nullable": True, "metadata": {}},
-        {"name": "servername", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "readings", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "avg_watts", "type": "double", "nullable": True, "metadata": {}},
-        {"name": "minutes", "type": "double", "nullable": True, "metadata": {}},
-        {"name": "batch_id", "type": "long", "nullable": True, "metadata": {}},
-    ],
-})
+def daily_power_from_sink(spark: SparkSession, sink: str, **options) -> DataFrame:
+    """Daily power per server and day so far; ``options`` are those of ``day_results``."""
+    found = day_results(spark, sink, DAILY_POWER, SCHEMAS["power_readings"], **options)
+    acw = F.try_divide("watts", "measured").alias("acw")
+    return found.select("period", "servername", acw, F.col("minutes").alias("mm"), F.col("readings").alias("n_readings"))
 
 
-def start_hourly_power_stream(
-    readings: DataFrame,
-    sink: str,
-    checkpoint: str,
-    lateness: str = "3 days",
-    available_now: bool = True,
-    interval: str = "20 minutes",
-) -> StreamingQuery:
-    """Hourly power per server with Spark's watermark and one-hour tumbling windows.
+def hourly_power_from_sink(spark: SparkSession, sink: str, **options) -> DataFrame:
+    """Power per server and UTC hour so far."""
+    found = day_results(spark, sink, HOURLY_POWER, SCHEMAS["power_readings"], **options)
+    return found.select("hour", "servername", "readings", F.try_divide("watts", "measured").alias("avg_watts"), "minutes")
 
-    Update mode emits each window whenever it changes; every emission holds
-    the window's full aggregate so far, so the latest one per window is its
-    value. State of windows older than the watermark is dropped.
-    """
-    agg = (
-        readings.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", "1 hour").alias("w"), "servername")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("averageconsumedwatts").alias("avg_watts"),
-            F.sum("intervalinmin").alias("minutes"),
-        )
-        .select(F.col("w.start").alias("hour"), "servername", "readings", "avg_watts", "minutes")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(sink, "updates", batch_id))
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
 
-
-def hourly_power_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest value of every hourly window written by the hourly stream."""
-    u = _read_part(spark, sink, "updates", HOURLY_SCHEMA)
-    g = u.groupBy("hour", "servername").agg(
-        F.max_by(F.struct("readings", "avg_watts", "minutes"), F.col("batch_id")).alias("_v")
-    )
-    return g.select("hour", "servername", "_v.readings", "_v.avg_watts", "_v.minutes")
+def outages_from_sink(spark: SparkSession, sink: str, servers: DataFrame, **options) -> DataFrame:
+    """Polling outages so far, with those that still last."""
+    return outages.polling_outages(day_results(spark, sink, POLLED_SPANS, SCHEMAS["power_readings"], **options), servers)
