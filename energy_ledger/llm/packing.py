@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -184,38 +185,52 @@ def complete_bins(counts: dict[int, int], capacity: int, incumbent: int) -> list
 def _fillings(counts: dict[int, int], capacity: int, most: int = 64) -> Iterator[list[int]]:
     """Undominated fillings of a bin around the largest length, least padding first.
 
-    The first ``most`` found are sorted; larger pieces are tried first.
+    The first ``most`` found are sorted; larger pieces are tried first. The
+    search goes down one step for each length in the bin, with all its copies.
     """
     largest = max(counts)
-    there = sum(1 << size for size in counts)
-
-    def extend(chosen: list[int], room: int, at: int) -> Iterator[list[int]]:
-        fits = there & (1 << room + 1) - 1
-        grew = False
+    lengths = sorted(counts)
+    there = sum(1 << length for length in lengths)
+    smaller = dict(zip(lengths, accumulate((length * counts[length] for length in lengths), initial=0)))
+
+    def copies(length: int, room: int) -> range:
+        # Room for one more copy must be taken by smaller pieces, as far as there are any.
+        top = min(counts[length], room // length)
+        least = -((length + smaller[length] - room - 1) // length)
+        return range(top, max(1, min(top, least)) - 1, -1)
+
+    def extend(chosen: dict[int, int], room: int, below: int) -> Iterator[dict[int, int] | None]:
+        fits = there & (1 << min(room + 1, below)) - 1
+        if not fits:
+            yield None if _dominated(chosen, room, there, counts, largest) else chosen
         while fits:
-            size = fits.bit_length() - 1
-            fits ^= 1 << size
-            if size > at or chosen.count(size) >= counts[size]:
-                continue
-            grew = True
-            yield from extend([*chosen, size], room - size, size)
-        if not grew and not _dominated(chosen[1:], room, there, counts, chosen):
-            yield chosen
-
-    found = extend([largest], capacity - largest, largest)
-    yield from sorted((x for x, _ in zip(found, range(most))), key=lambda x: -sum(x))
-
-
-def _dominated(added: list[int], room: int, there: int, counts: dict[int, int], chosen: list[int]) -> bool:
-    """Whether a larger piece left out could take the place of some of those added."""
-    sums = 1
-    for size in added:
-        sums |= sums << size
-    for size in chosen:
-        if chosen.count(size) >= counts[size]:
-            there &= ~(1 << size)
-    while sums := sums & sums - 1:
-        low = (sums & -sums).bit_length() - 1
-        if there >> low + 1 & (1 << room) - 1:
-            return True
-    return False
+            length = fits.bit_length() - 1
+            fits ^= 1 << length
+            for n in copies(length, room):
+                yield from extend({**chosen, length: n}, room - n * length, length)
+
+    tried = (x for n in copies(largest, capacity) for x in extend({largest: n}, capacity - n * largest, largest))
+    found = islice(filter(None, islice(tried, 4 * most)), most)
+    full = lambda chosen: sum(length * n for length, n in chosen.items())
+    for chosen in sorted(found, key=full, reverse=True):
+        yield [length for length, n in chosen.items() for _ in range(n)]
+
+
+def _dominated(chosen: dict[int, int], room: int, there: int, counts: dict[int, int], largest: int) -> bool:
+    """Whether a piece left out fits in, or could take the place of smaller ones around the largest."""
+    sums = 1  # bit s is set if some of the pieces add up to s
+    for length, n in chosen.items():
+        if n == counts[length]:
+            there ^= 1 << length
+        n, some = n - (length == largest), 1
+        while n > 0:
+            some = min(some, n)
+            sums |= sums << some * length
+            n, some = n - some, 2 * some
+    # A piece is longer than what it replaces, by no more than the room.
+    longer, reach = sums << 1, 1
+    while reach < room:
+        step = min(reach, room - reach)
+        longer |= longer << step
+        reach += step
+    return room > 0 and longer & there != 0

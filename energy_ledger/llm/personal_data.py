@@ -100,7 +100,7 @@ def find_spans(text: str) -> list[Span]:
         return []
     found = [("email", a, b, False) for a, b in _emails(text)]
     for m in IP.finditer(text):
-        if all(len(x.lstrip("0")) < 4 and int(x) <= 255 for x in m[0].split(".")):
+        if all(len(x) < 4 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split("."))):
             found.append(("ip", *m.span(), False))
     digits = lambda m: sum(map(str.isdigit, m[0]))
     found += [("card", *m.span(), True) for m in CARD.finditer(text) if 12 <= digits(m) <= 19 and luhn(m[0])]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,21 +66,21 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def template_windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, position, hash and first placeholder value of each window.
+    """Text, position, hash and values of each window; the values have one column for each word.
 
     Windows with placeholders only say nothing and are left out.
     """
     words, values, offsets = template_words(texts)
     n = len(words) - size + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 4
+        return *(np.zeros(0, np.int64),) * 3, np.zeros((0, size), np.int64)
     hashes, literal = np.zeros(n, np.uint64), np.zeros(n, bool)
     for i in range(size):
         hashes = mix(hashes + words[i : i + n])
         literal |= values[i : i + n] == 0
     docs = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     keep = np.flatnonzero((docs[:n] == docs[size - 1 :]) & literal)
-    return docs[keep], keep - offsets[docs[keep]], hashes[keep].view(np.int64), values[keep].view(np.int64)
+    return docs[keep], keep - offsets[docs[keep]], hashes[keep].view(np.int64), sliding_window_view(values.view(np.int64), size)[keep]
 
 
 def leaked_questions(
@@ -92,7 +93,7 @@ def leaked_questions(
     documents have no row. Questions shorter than a window, missing texts and
     rows without an id match nothing. Repeated rows count once.
     """
-    schema = "id long, position int, hash long, value long"
+    schema = "id long, position int, hash long, values array<long>"
 
     def windows(known: Broadcast | None = None):
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +102,9 @@ def leaked_questions(
                 if known is not None:
                     found = has_all_bits(known.value, hashes)
                     docs, position, hashes, values = docs[found], position[found], hashes[found], values[found]
-                arrays = [batch["id"].take(pa.array(docs)), pa.array(position, pa.int32()), pa.array(hashes), pa.array(values)]
-                yield pa.RecordBatch.from_arrays(arrays, ["id", "position", "hash", "value"])
+                values = pa.ListArray.from_arrays(np.arange(len(docs) + 1, dtype=np.int32) * window, values.ravel())
+                arrays = [batch["id"].take(pa.array(docs)), pa.array(position, pa.int32()), pa.array(hashes), values]
+                yield pa.RecordBatch.from_arrays(arrays, ["id", "position", "hash", "values"])
 
         return cut
 
@@ -111,11 +113,12 @@ def leaked_questions(
     # Only windows that may be in the benchmark leave their task.
     known = documents.sparkSession.sparkContext.broadcast(hash_filter(asked, asked.count()))
     found = texts(documents, "doc_id").mapInArrow(windows(known), schema)
-    found = found.select(F.col("id").alias("doc_id"), F.col("position").alias("at"), "hash", F.col("value").alias("new"))
-    items = asked.select(F.col("id").alias("item_id"), "position", "hash", F.col("value").alias("old"))
+    found = found.select(F.col("id").alias("doc_id"), F.col("position").alias("at"), "hash", F.col("values").alias("new"))
+    items = asked.select(F.col("id").alias("item_id"), "position", "hash", F.col("values").alias("old"))
     # Windows of one occurrence lie equally far apart in the question and the document.
     aligned = found.join(items, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("position")).alias("shift"))
-    slots = F.collect_set(F.when(F.col("old") != 0, F.struct("old", "new"))).alias("slots")
+    filled = F.filter(F.arrays_zip("old", "new"), lambda slot: slot["old"] != 0)
+    slots = F.array_distinct(F.flatten(F.collect_set(filled))).alias("slots")
     aligned = aligned.agg(F.collect_set("position").alias("positions"), slots)
     consistent = F.size(F.array_distinct("slots.old")) == F.size("slots")
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("covered")

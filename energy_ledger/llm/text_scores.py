@@ -71,7 +71,8 @@ def text_scores(documents: DataFrame) -> DataFrame:
     """
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     counts = shared_table(columns.where(~F.col("held_out")).mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    learned = F.max(F.when(F.col("word") == int(END), F.col("n")))
+    total, distinct, learned = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(learned, F.lit(0))).first()
     parts = max(1, total // PART_TOKENS)
     # Fewer than four words a part can be so frequent.
     often = counts.where(F.col("n") > total / parts / 4).orderBy("word").toPandas()
@@ -83,7 +84,7 @@ def text_scores(documents: DataFrame) -> DataFrame:
     dealt = columns.mapInArrow(lambda batches: _deal(batches, parts, shared.value[0]), f"{PIECES}, {ABOUT}")
     summed = dealt.groupBy("part").applyInArrow(lambda table: _score(table, mass, *shared.value), SUMS)
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    scores = summed.groupBy("block").applyInArrow(_merge, schema)
+    scores = summed.groupBy("block").applyInArrow(lambda table: _merge(table, learned), schema)
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
@@ -107,6 +108,9 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int, hot: np.ndarray) -> Ite
             short = (np.where(word == START, START << np.uint64(32), word) >> np.uint64(32)).astype(np.uint32)
             before, earlier = np.roll(short, 1), np.roll(short, 2)
             before[starts] = earlier[starts] = earlier[starts + 1] = START
+            # Starts are contexts only, and add the same to every text in the end.
+            inside = word != START
+            word, before, earlier, text = word[inside], before[inside], earlier[inside], text[inside]
             route = mix(word)
             often = np.isin(word, hot)
             route[often] = mix(route[often] + before[often])
@@ -160,14 +164,13 @@ def _score(table: pa.Table, mass: float, hot: np.ndarray, hot_counts: np.ndarray
     triples = build_level(len(above), pair[learn], earlier[learn], prior[above], TRIPLE_WEIGHT, TRIPLE_WEIGHT)
     triple = look_up(triples, pair, earlier)
 
-    # A start is no word, and an end no context.
-    is_word, is_context = (words != START)[word], (words != END)[word]
-    own = prior[word]
+    # An end is no context.
+    is_context, own = (words != END)[word], prior[word]
     sums = [
-        is_word & (counts > 0)[word],
-        np.log10(own) * is_word,
-        word_logs(pairs, pair, own, PAIR_WEIGHT) * is_word - np.log10(counts + PAIR_WEIGHT)[word] * is_context,
-        word_logs(triples, triple, own, TRIPLE_WEIGHT) * is_word - context_logs(pairs, pair, TRIPLE_WEIGHT) * is_context,
+        (counts > 0)[word],
+        np.log10(own),
+        word_logs(pairs, pair, own, PAIR_WEIGHT) - np.log10(counts + PAIR_WEIGHT)[word] * is_context,
+        word_logs(triples, triple, own, TRIPLE_WEIGHT) - context_logs(pairs, pair, TRIPLE_WEIGHT) * is_context,
     ]
     found, text = np.unique(text, return_inverse=True)
     sums = np.stack([np.bincount(text, x, minlength=len(found)) for x in sums], axis=1)
@@ -180,13 +183,14 @@ def _score(table: pa.Table, mass: float, hot: np.ndarray, hot_counts: np.ndarray
     return pa.table({name: rows[name] for name in SUMMED.names}, schema=SUMMED)
 
 
-def _merge(table: pa.Table) -> pa.Table:
-    """Add up what the parts found for the texts of a block."""
+def _merge(table: pa.Table, learned: int) -> pa.Table:
+    """Add up what the parts found for the texts of a block; ``learned`` texts began with a start."""
     about = next(row for row in table.select(["doc_ids", "lengths"]).to_pylist() if row["doc_ids"] is not None)
     total = np.zeros((len(about["doc_ids"]), 4))
     for texts, sums in zip(table["texts"], table["sums"]):
         total[np.frombuffer(texts.as_buffer(), np.uint16)] += np.frombuffer(sums.as_buffer()).reshape(-1, 4)
     known, base, pairs, triples = total.T
+    pairs, triples = pairs - np.log10(learned + PAIR_WEIGHT), triples - np.log10(learned + TRIPLE_WEIGHT)
     best = np.maximum(np.maximum(base, pairs), triples)
     score = best + np.log10(sum(10 ** np.maximum(x - best, -300) for x in (base, pairs, triples)) / 3)
     columns = [about["doc_ids"], about["lengths"], known.round().astype(np.int64), base, score]

@@ -1,12 +1,14 @@
 """Exact copies, near copies and benchmark questions against brute force."""
 
 import hashlib
+import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
-from energy_ledger.llm import simhash
+from energy_ledger.llm import simhash, templates
 from energy_ledger.llm.components import connected_components
 from energy_ledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from energy_ledger.llm.templates import drop_leaks, leaked_questions
@@ -87,3 +89,45 @@ def test_questions_are_found_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.same_values) for r in found} == {(1, 1, True), (2, 1, False)}
     assert sorted(r.doc_id for r in drop_leaks(documents, benchmark).collect()) == [3, 4, 5]
     assert leaked_questions(documents, benchmark.limit(0)).count() == leaked_questions(documents.limit(0), benchmark).count() == 0
+
+
+def brute_leaks(documents, questions):
+    """Line up every question with every place of every document, word by word."""
+    found = set()
+    for doc_id, text in documents:
+        for item_id, question in questions:
+            (words, values, _), (asked, old, _) = (templates.template_words(pa.array([t])) for t in (text, question))
+            windows = [i for i in range(len(asked) - 4) if (old[i : i + 5] == 0).any()]
+            covered, same = set(), True
+            for shift in range(-len(asked), len(words)):
+                there = [i for i in windows if 0 <= i + shift <= len(words) - 5 and (asked[i : i + 5] == words[i + shift : i + shift + 5]).all()]
+                slots = {(old[j], values[j + shift]) for i in there for j in range(i, i + 5) if old[j]}
+                if there and len({a for a, _ in slots}) == len(slots):
+                    covered |= {*there}
+                    same &= all(a == b for a, b in slots)
+            if windows and len(covered) >= len(windows) / 2:
+                found.add((doc_id, item_id, same))
+    return found
+
+
+def test_leaks_match_brute_force(spark):
+    # Invented questions; documents change some of their names, numbers and units.
+    questions = [
+        (1, "When Anna has 5 pens and Ben takes two of them, how many pens has Anna after 5 days"),
+        (2, "A train goes 40 km in 2 hours and then it must wait for Anna"), (3, "How long does the trip of Anna take in all if Anna rests 5 days"),
+    ]
+    rng, names, documents = random.Random(11), ["Mia", "Kim", "Anna"], []
+    for i in range(60):
+        text = rng.choice(questions)[1]
+        change = dict(zip(["Anna", "5", "days", "40"], [rng.choice(names), rng.choice(["5", "9"]), rng.choice(["days", "weeks"]), "75"]))
+        words = [change.get(w, w) for w in text.split()]
+        if rng.random() < 0.4:
+            words[-1 if rng.random() < 0.5 else rng.randrange(len(words))] = rng.choice([*names, "7", "weeks", "so"])
+        documents.append((i, "Well now, " + " ".join(words) + rng.choice(["", " or not"])))
+    frame = spark.createDataFrame([(*d, "x", 1) for d in documents], SCHEMA)
+    found = leaked_questions(frame, spark.createDataFrame(questions, "item_id long, text string")).collect()
+    want = brute_leaks(documents, questions)
+    assert {(r.doc_id, r.item_id, r.same_values) for r in found} == want and {same for _, _, same in want} == {True, False}
+    ends = [(1, questions[0][1].replace("5 days", "9 days")), (2, questions[0][1].replace("5 days", "5 weeks")), (3, questions[0][1])]
+    found = leaked_questions(spark.createDataFrame([(*d, "x", 1) for d in ends], SCHEMA), spark.createDataFrame(questions[:1], "item_id long, text string"))
+    assert {(r.doc_id, r.same_values) for r in found.collect()} == {(2, False), (3, True)}

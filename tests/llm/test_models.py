@@ -19,7 +19,7 @@ from energy_ledger.llm.severity import fit_severity, severity
 @pytest.mark.parametrize("text, want", [
     ("mail a.b@c.d@e.fg now", ["email:5:12"]), ("1.2.3.4.5 and 300.1.1.1", ["ip:0:7"]), ("4111 1111-1111 1111", ["card:0:19"]),
     ("4111 1111 1111 1112", []), ("+1 (974) 555-3436 x", ["phone:0:17"]), ("GB82 WEST 1234 5698 7654 32", ["iban:0:27"]),
-    ("GB83 WEST 1234 5698 7654 32", []), ("phone 974 555 3436", ["local_phone:6:18"]), ("total 974 555 3436", []), ("", []),
+    ("0" * 5000 + ".1.1.1", ["ip:0:5006"]), ("9" * 5000 + ".1.1.1", []), ("0.0.0.0", ["ip:0:7"]), ("GB83 WEST 1234 5698 7654 32", []), ("phone 974 555 3436", ["local_phone:6:18"]), ("total 974 555 3436", []), ("", []),
 ])
 def test_spans(text, want):
     assert [f"{s.kind}:{s.start}:{s.end}" for s in find_spans(text)] == want

@@ -1,13 +1,16 @@
 """Token ids, token files and packing against the tokenizer itself and exact round trips."""
 
 import os
+import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from energy_ledger.llm.packing import pack, pack_documents
+from energy_ledger.llm.packing import _fillings, pack, pack_documents
 from energy_ledger.llm.token_codes import DirectCodes, document_digests, read_segments, write_token_codes
 from energy_ledger.llm.tokenizing import text_encoder
 
@@ -84,3 +87,28 @@ def test_bin_completion_reaches_the_end_of_many_bins():
     lengths = np.repeat([4, 3], [24_000, 48_000])  # one 4 and two 3 fill a bin of 10
     number, _ = pack(lengths, 10)
     assert len(set(number)) == 24_000 and np.bincount(number, lengths).max() == 10
+
+
+@pytest.mark.parametrize("lengths", [[1025] * 60 + [1] * 1022, [2047] * 5 + [2] * 1022 + [1] * 2048, [1500] * 9 + [3] * 700 + [2] * 700 + [1] * 900])
+def test_bins_of_very_many_pieces(lengths):
+    lengths = np.array(lengths)
+    number, offset = pack(lengths, 2048)
+    best = max(-(-lengths.sum() // 2048), np.count_nonzero(lengths > 1024))
+    assert len(set(number)) == best and np.bincount(number, lengths).max() <= 2048
+
+
+def test_fillings_are_those_that_nothing_improves():
+    rng = random.Random(7)
+    for _ in range(200):
+        counts = dict(Counter(rng.choices(range(1, 12), k=rng.randrange(1, 8))))
+        capacity, pieces = 12, sorted(Counter(counts).elements(), reverse=True)
+        subsets = {c for n in range(len(pieces)) for c in combinations(pieces[1:], n) if sum(c) + pieces[0] <= capacity}
+
+        def improved(chosen):
+            # A piece left out fits in, or takes the place of smaller ones.
+            room = capacity - pieces[0] - sum(chosen)
+            left = Counter(pieces[1:]) - Counter(chosen)
+            return any(sum(part) < p <= sum(part) + room for p in left for n in range(len(chosen) + 1) for part in combinations(chosen, n))
+
+        want = sorted((pieces[0], *c) for c in subsets if not improved(c))
+        assert sorted(map(tuple, _fillings(counts, capacity, 1000))) == want
