@@ -58,6 +58,7 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
     """Count the trigrams of each ``lang`` over all texts that have one.
 
     The counts come to the driver: at most ``BUCKETS`` for each language.
+    Other columns are not read.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,7 @@ def pack_documents(
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     The pieces of a sequence follow one another from offset 0 without gaps.
     Pieces of full length fill a sequence alone. An empty table gives no rows.
+    Other columns are not read.
     """
     pieces = token_pieces(documents, tokenizer, sequence_tokens, end_id)
     pieces = shared_table(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")

@@ -71,6 +71,7 @@ def reply_order(messages: DataFrame) -> DataFrame:
     Rows that share a turn share its thread, that of their latest reply.
     A missing text counts as empty. Messages without a conversation or turn
     are returned and link to nothing. Repeated rows are all returned.
+    Other columns are not read.
     """
     parsed = shared_table(_parse(messages), "messages")
     placed = parsed.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())

@@ -67,10 +67,11 @@ def features(texts: pa.Array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     """Fit the model to labelled documents.
 
-    ``labels`` has ``doc_id`` and ``toxic``, an integer grade from 0. If it only
-    tells toxic (1) from other texts (0), toxic ones with more than the median
-    number of telling words become grade 2. Rows without id or grade are
-    skipped. Without both toxic and other examples every text gets grade 0.
+    ``labels`` has ``doc_id`` and ``toxic``, an integer grade from 0. The model
+    has as many grades as the labels: if they only tell toxic (1) from other
+    texts (0), the expected grade is the probability of a toxic text. Rows
+    without id or grade are skipped. Without both toxic and other examples
+    every text gets grade 0. Other columns are not read.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("grade")).dropna().dropDuplicates(["doc_id"])
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
@@ -112,10 +113,6 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     table = sample.mapInArrow(rows, "grade int, terms array<int>").toArrow().combine_chunks()
     lists, grades = table["terms"].combine_chunks(), table["grade"].to_numpy()
     terms, docs = lists.flatten().to_numpy(), np.repeat(np.arange(len(grades)), lists.value_lengths().to_numpy())
-    if grades.max() == 1:
-        telling = (best["toxic"] / toxic > 10 * best["other"] / other).to_numpy()
-        dose = np.bincount(docs, telling[terms], minlength=len(grades))
-        grades = grades + ((grades == 1) & (dose > np.median(dose[grades == 1])))
     weights, thresholds = fit(docs, terms, grades, len(vocabulary))
     return SeverityModel(vocabulary, weights, thresholds)
 

@@ -101,7 +101,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     The component is the smallest ``doc_id`` that links of at most ``radius``
     bits reach. Texts without words link like any others. Repeated rows are
     all returned. A row without ``doc_id`` links others but names no
-    component, unless no document in it has one.
+    component, unless no document in it has one. Other columns are not read.
     """
     rows = shared_table(fingerprints(documents, shingle_words), "fingerprints")
     distinct = shared_table(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")

@@ -91,7 +91,7 @@ def leaked_questions(
     ``share`` is the part of the question's windows found in their order, and
     ``same_values`` tells a plain copy from one with other values. Clean
     documents have no row. Questions shorter than a window, missing texts and
-    rows without an id match nothing. Repeated rows count once.
+    rows without an id match nothing. Repeated rows count once. Other columns are not read.
     """
     schema = "id long, position int, hash long, values array<long>"
 

@@ -67,7 +67,7 @@ def text_scores(documents: DataFrame) -> DataFrame:
     training texts), ``train_tokens``, ``base_score`` (by single words) and
     ``score``, both as log10 probabilities. A missing text counts as empty and
     has its end alone. Repeated rows are all learned from and returned. Without
-    training texts every word is as likely as any other.
+    training texts every word is as likely as any other. Other columns are not read.
     """
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     counts = shared_table(columns.where(~F.col("held_out")).mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
