@@ -65,10 +65,11 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.where(kind > 0, kind, values), np.where(kind > 0, values, 0).astype(np.uint64), words.offsets
 
 
-def template_windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def template_windows(texts: pa.Array, size: int, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, position, hash and values of each window; the values have one column for each word.
 
-    Windows with placeholders only say nothing and are left out.
+    Windows with placeholders only say nothing and are left out, and so are
+    those whose hash the filter ``known`` lacks.
     """
     words, values, offsets = template_words(texts)
     n = len(words) - size + 1
@@ -80,6 +81,8 @@ def template_windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray
         literal |= values[i : i + n] == 0
     docs = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     keep = np.flatnonzero((docs[:n] == docs[size - 1 :]) & literal)
+    if known is not None:
+        keep = keep[has_all_bits(known, hashes[keep].view(np.int64))]
     return docs[keep], keep - offsets[docs[keep]], hashes[keep].view(np.int64), sliding_window_view(values.view(np.int64), size)[keep]
 
 
@@ -98,10 +101,7 @@ def leaked_questions(
     def windows(known: Broadcast | None = None):
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in portions(batches):
-                docs, position, hashes, values = template_windows(whole_texts(batch["text"]), window)
-                if known is not None:
-                    found = has_all_bits(known.value, hashes)
-                    docs, position, hashes, values = docs[found], position[found], hashes[found], values[found]
+                docs, position, hashes, values = template_windows(whole_texts(batch["text"]), window, known and known.value)
                 values = pa.ListArray.from_arrays(np.arange(len(docs) + 1, dtype=np.int32) * window, values.ravel())
                 arrays = [batch["id"].take(pa.array(docs)), pa.array(position, pa.int32()), pa.array(hashes), values]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "position", "hash", "values"])

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 
 #: Bytes of text that a task works on at a time; a longer text is taken whole.
-PORTION = 4 << 20
+PORTION = 2 << 20
 
 
 class Words(NamedTuple):
