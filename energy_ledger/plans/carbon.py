@@ -29,6 +29,10 @@ from energy_ledger.sources.stages import materialise, read_stage
 from energy_ledger.sources.tables import Tables
 
 
+#: The tables by day that a stored report consists of.
+STAGES = ("server_energy", "vm_energy", "dc_power_split", "overhead_pools", "carbon_report")
+
+
 @dataclass
 class ReportInputs:
     """The six tables the report reads."""

@@ -16,12 +16,13 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from energy_ledger.sources.stages import read_if_there
+
 #: ``latest`` is the greatest ``ts`` so far, in microseconds since 1970.
 PROGRESS = "batch_id long, latest long"
 
@@ -45,17 +46,6 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
-def read_if_there(spark: SparkSession, path: str, schema: StructType | str, base: str | None = None) -> DataFrame:
-    """A Parquet table, or no rows if nothing was written yet."""
-    reader = spark.read.schema(schema)
-    try:
-        return (reader if base is None else reader.option("basePath", base)).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def start_day_stream(
     readings: DataFrame,
     results: DayResults,

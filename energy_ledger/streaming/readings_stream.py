@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from energy_ledger.operators import outages, telemetry
+from energy_ledger.sources.stages import read_if_there
 from energy_ledger.sources.tables import SCHEMAS, load_table
-from energy_ledger.streaming.day_store import DayResults, day_results, read_if_there, run_stream
+from energy_ledger.streaming.day_store import DayResults, day_results, run_stream
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
