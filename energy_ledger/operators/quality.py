@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from energy_ledger.functions.power_factor import power_factor
 from energy_ledger.operators.energy import daily_power, utilisation_by_month
+from energy_ledger.operators.names import plain_name
 
 EXPECTED_POLLS = 72
 
 
-def norm_name(c) -> F.Column:
-    """A name compared loosely: spaces trimmed, lower case."""
-    return F.lower(F.trim(c))
-
-
 def metering_coverage(energy: DataFrame) -> DataFrame:
     """Per data centre and day: servers metered versus rated and the energy of each path."""
     actual = F.col("origin") == F.lit("actual")
@@ -111,10 +107,10 @@ def unknown_reading_servers(readings: DataFrame, servers: DataFrame) -> DataFram
     d = daily_power(readings).select("period", "servername", F.col("n_readings").alias("readings"))
     inv = servers.filter(F.col("servername").isNotNull())
     unknown = d.join(inv.select("period", "servername").distinct(), ["period", "servername"], "left_anti")
-    near = inv.groupBy(F.col("period").alias("_n_period"), norm_name(F.col("servername")).alias("_n_key")).agg(
+    near = inv.groupBy(F.col("period").alias("_n_period"), plain_name(F.col("servername")).alias("_n_key")).agg(
         F.min("servername").alias("near_match")
     )
-    cond = [unknown["period"] == near["_n_period"], norm_name(unknown["servername"]) == near["_n_key"]]
+    cond = [unknown["period"] == near["_n_period"], plain_name(unknown["servername"]) == near["_n_key"]]
     return unknown.join(near, cond, "left").select("period", "servername", "readings", "near_match")
 
 
@@ -246,9 +242,9 @@ def emission_factor_coverage(servers: DataFrame, factors: DataFrame, energy: Dat
     f = factors.select(F.col("country"))
     missing = locs.join(f, locs["locationname"] == f["country"], "left_anti")
     bup = energy.groupBy("datacenter", "locationname").agg(F.sum("bup").alias("_bup"))
-    near = f.groupBy(norm_name(F.col("country")).alias("_key")).agg(F.min("country").alias("near_match"))
+    near = f.groupBy(plain_name(F.col("country")).alias("_key")).agg(F.min("country").alias("near_match"))
     j = missing.join(bup, ["datacenter", "locationname"], "left")
-    j = j.join(near, norm_name(j["locationname"]) == near["_key"], "left")
+    j = j.join(near, plain_name(j["locationname"]) == near["_key"], "left")
     return j.select(
         "datacenter", "locationname", "days",
         F.coalesce(F.col("_bup"), F.lit(0.0)).alias("bup"), "near_match",

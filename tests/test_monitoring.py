@@ -14,6 +14,7 @@ from energy_ledger.operators.coverage import merged_interval_energy
 from energy_ledger.operators.energy import interval_energy
 from energy_ledger.operators.history import estate_history, level_changes, power_level_shifts
 from energy_ledger.operators.names import misspelt_names
+from energy_ledger.operators.quality import unknown_reading_servers
 from energy_ledger.plans import monitoring_jobs as jobs
 from tests.fixtures import frame
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -139,3 +140,10 @@ def test_names_match_all_pairs(spark, most):
         near = [k for d, k in pairs if d == nearest] if nearest <= most else []
         want.append((name, asked.count(name), nearest if near else None, len(near), near[0] if len(near) == 1 else None))
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, want))
+
+
+def test_near_matches_ignore_any_outer_white_space(spark):
+    servers = frame(spark, "server_inventory", [(BASE.date(), None, "Oslo-1", None, None, None, None)])
+    readings = frame(spark, "power_readings", [(BASE, n, None, 5.0, None, 20.0) for n in ("oslo-1\t", "\u00a0OSLO-1", "oslo 1", "Oslo-1")])
+    found = unknown_reading_servers(readings, servers).collect()
+    assert {r.servername: r.near_match for r in found} == {"oslo-1\t": "Oslo-1", "\u00a0OSLO-1": "Oslo-1", "oslo 1": None}
