@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from energy_ledger.session import shared_table
 
 
+def trimmed(name: Column | str) -> Column:
+    """A name without white space of any kind at its ends."""
+    return F.regexp_replace(name, r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def plain_name(name: Column | str) -> Column:
     """A name without white space of any kind at its ends, in lower case."""
-    return F.lower(F.regexp_replace(name, r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    return F.lower(trimmed(name))
 
 
 def shortened(name: Column, deletions: int) -> Column:

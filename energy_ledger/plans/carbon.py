@@ -86,11 +86,11 @@ class ReportInputs:
         )
 
 
-def report_from_stages(vm_energy: DataFrame, pools: DataFrame, factors: DataFrame) -> DataFrame:
-    """Apportion overheads to VM energy rows and add emissions."""
+def report_from_stages(vm_energy: DataFrame, pools: DataFrame, factors: DataFrame, *more: str) -> DataFrame:
+    """Apportion overheads to VM energy rows and add emissions; ``more`` are columns to keep besides the report's."""
     pools_f = emissions.attach_factors(pools, factors)
     apportioned = overheads.apportion_overheads(vm_energy, pools_f)
-    return emissions.emissions(apportioned).select(*emissions.REPORT_COLUMNS)
+    return emissions.emissions(apportioned).select(*emissions.REPORT_COLUMNS, *more)
 
 
 def carbon_report(
@@ -101,6 +101,7 @@ def carbon_report(
     measured: str = "mean",
     one_location_per_pool: bool = False,
     bottom_up: DataFrame | None = None,
+    with_factors: bool = False,
 ) -> DataFrame:
     """Daily energy and CO2e per VM or host.
 
@@ -113,6 +114,7 @@ def carbon_report(
     ``one_location_per_pool`` keys overhead pools by data centre and type
     only (see :func:`energy_ledger.operators.overheads.bottom_up_by_pool`).
     ``bottom_up`` is server energy that the caller has computed already.
+    ``with_factors`` adds each row's emission factors, ``loc_m`` and ``mar_m``.
     """
     i = inputs.restricted(start, end)
     e = bottom_up
@@ -124,7 +126,7 @@ def carbon_report(
     shares = overheads.rated_power_share(i.servers)
     by_type = overheads.bottom_up_by_pool(e) if one_location_per_pool else overheads.bottom_up_by_type(e)
     pools = overheads.overhead_pools(i.dc_meters, by_type, shares)
-    return report_from_stages(v, pools, i.factors)
+    return report_from_stages(v, pools, i.factors, *(("loc_m", "mar_m") if with_factors else ()))
 
 
 def run_carbon_report(
