@@ -31,7 +31,12 @@ def mapped(values: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """A growing sequence of integers: low bits as they are, high bits as gaps in unary."""
+    """A growing sequence of integers: low bits as they are, high bits as gaps in unary.
+
+    The unary part has a bit 1 for each value, after as many bits 0 as its high
+    bits say. A directory counts the bits 1 before each 64 bits, so any value
+    can be read without unpacking others.
+    """
 
     def __init__(self, values: np.ndarray):
         values = values.astype(np.uint64)
@@ -40,29 +45,42 @@ class EliasFano:
         self.shift = np.uint64(min(32, max(0, (top // max(1, self.size)).bit_length() - 1)))
         high = (values >> self.shift).astype(np.int64)
         self.low = mapped((values & ((np.uint64(1) << self.shift) - np.uint64(1))).astype(np.uint32))
-        bits = np.zeros((int(high[-1]) if len(high) else 0) + self.size + 1, bool)
+        self.top = int(high[-1]) if len(high) else 0
+        bits = np.zeros((self.top + self.size + 2 + 63) // 64 * 64, bool)
         bits[high + np.arange(self.size)] = True
-        self.high, self.length = mapped(np.packbits(bits)), len(bits)
-
-    def bounds(self) -> np.ndarray:
-        """How many values have high bits below 0, 1, 2 and so on."""
-        zeros = np.flatnonzero(np.unpackbits(self.high, count=self.length) == 0)
-        return np.concatenate([[0], zeros - np.arange(len(zeros))])
-
-    def values(self) -> np.ndarray:
-        """The whole sequence."""
-        ones = np.flatnonzero(np.unpackbits(self.high, count=self.length))
-        return (ones - np.arange(self.size)).astype(np.uint64) << self.shift | self.low
+        self.high = mapped(np.packbits(bits, bitorder="little").view("<u8"))
+        self.ones = mapped(np.cumsum(np.bitwise_count(self.high), dtype=np.int64) - np.bitwise_count(self.high))
+
+    def select(self, bit: int, n: np.ndarray) -> np.ndarray:
+        """Where the ``n``-th bits of one kind are, counted from 0."""
+        before = self.ones if bit else 64 * np.arange(len(self.ones)) - self.ones
+        word = np.searchsorted(before, n, "right") - 1
+        left, rest = (n - before[word]).astype(np.uint8), self.high[word] if bit else ~self.high[word]
+        place = np.zeros(len(n), np.uint8)
+        for width in (32, 16, 8, 4, 2, 1):
+            lower = np.bitwise_count(rest & np.uint64((1 << width) - 1))
+            beyond = left >= lower
+            left -= lower * beyond
+            step = beyond * np.uint8(width)
+            place += step
+            rest >>= step
+        return 64 * word + place
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at some places."""
+        return (self.select(1, places) - places).astype(np.uint64) << self.shift | self.low[places]
 
     def successors(self, wanted: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value not below each one wanted, and whether it is that value.
 
         Each search stays between places ``first`` and ``last``.
         """
-        bounds = self.bounds()
-        high = np.minimum((wanted >> self.shift).astype(np.int64), len(bounds) - 2)
+        # No value has high bits above ``top``.
+        high = np.minimum((wanted >> self.shift).astype(np.int64), self.top + 1)
         low = (wanted & ((np.uint64(1) << self.shift) - np.uint64(1))).astype(np.uint32)
-        first, last = np.maximum(first, bounds[high]), np.minimum(last, bounds[high + 1])
+        # Values with the same high bits lie between two bits 0.
+        begin = np.where(high > 0, self.select(0, np.maximum(high - 1, 0)) - high + 1, 0)
+        first, last = np.maximum(first, begin), np.minimum(last, self.select(0, high) - high)
         end = last
         for _ in range(int(np.max(last - first, initial=0)).bit_length()):
             middle = (first + last) >> 1
@@ -81,6 +99,11 @@ class Level(NamedTuple):
     as_word: np.ndarray
     as_context: np.ndarray
 
+    def parents(self) -> np.ndarray:
+        """The node above each child."""
+        bounds = self.pointers.at(np.arange(self.pointers.size)).astype(np.int64)
+        return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
 
 def build_level(
     parents: int, parent: np.ndarray, child: np.ndarray, prior: np.ndarray, weight: float, next_weight: float
@@ -106,12 +129,15 @@ def look_up(level: Level, parent: np.ndarray, child: np.ndarray) -> np.ndarray:
     """The node of each child below its parent, or -1."""
     if not level.children.size:
         return np.full(len(parent), -1)
-    pointers = level.pointers.values().astype(np.int64)
-    known = parent >= 0
-    above = np.where(known, parent, 0)
-    wanted = above.astype(np.uint64) << np.uint64(ID_BITS) | child
-    node, there = level.children.successors(wanted, pointers[above], pointers[above + 1])
-    return np.where(there & known, node, -1)
+    # Equal n-grams are looked up once.
+    known = np.flatnonzero(parent >= 0)
+    wanted, same = np.unique(parent[known].astype(np.uint64) << np.uint64(ID_BITS) | child[known], return_inverse=True)
+    above = (wanted >> np.uint64(ID_BITS)).astype(np.int64)
+    first, last = level.pointers.at(above).astype(np.int64), level.pointers.at(above + 1).astype(np.int64)
+    node, there = level.children.successors(wanted, first, last)
+    found = np.full(len(parent), -1)
+    found[known] = np.where(there, node, -1)[same]
+    return found
 
 
 def word_logs(level: Level, node: np.ndarray, prior: np.ndarray, weight: float) -> np.ndarray:

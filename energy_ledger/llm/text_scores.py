@@ -160,7 +160,7 @@ def _score(table: pa.Table, mass: float, hot: np.ndarray, hot_counts: np.ndarray
     prior = (counts + EXTRA) / mass
     pairs = build_level(len(words), word[learn], before[learn], prior, PAIR_WEIGHT, TRIPLE_WEIGHT)
     pair = look_up(pairs, word, before)
-    above = (pairs.children.values() >> np.uint64(32)).astype(np.int64)
+    above = pairs.parents()
     triples = build_level(len(above), pair[learn], earlier[learn], prior[above], TRIPLE_WEIGHT, TRIPLE_WEIGHT)
     triple = look_up(triples, pair, earlier)
 
