@@ -30,11 +30,11 @@ def whole_texts(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.string()), "")
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the column ``text`` has about ``PORTION`` bytes in each."""
+def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the column ``text`` has about ``size`` bytes in each."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-        cuts = (np.flatnonzero(np.diff(ends // PORTION)) + 1).tolist()
+        cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
         for start, end in zip([0, *cuts], [*cuts, len(batch)]):
             yield batch.slice(start, end - start)
         # Workers live on between tasks; what they don't need goes back to the system.

@@ -34,6 +34,8 @@ from energy_ledger.session import shared_table
 PART_TOKENS = 1_500_000
 #: Texts that are dealt out together; their numbers fit in 15 bits.
 BLOCK_TEXTS = 10_000
+#: Bytes of text that are dealt out together; each block names its words once.
+BLOCK_BYTES = 4 << 20
 #: Further occurrences that follow the word's own probability, after one and two words.
 PAIR_WEIGHT, TRIPLE_WEIGHT = 300.0, 30.0
 #: Added to each word's count.
@@ -97,7 +99,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _deal(batches: Iterator[pa.RecordBatch], parts: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
-    for whole in portions(batches):
+    for whole in portions(batches, BLOCK_BYTES):
         for at in range(0, len(whole), BLOCK_TEXTS):
             batch = whole.slice(at, BLOCK_TEXTS)
             number += 1
