@@ -63,16 +63,16 @@ def dc_energy_balance(servers: DataFrame, dc_meters: DataFrame, report: DataFram
 def poll_completeness(readings: DataFrame, servers: DataFrame) -> DataFrame:
     """Per metered inventory server and day: polls received against the 72 expected.
 
-    The distinct count of timestamps is planned by Spark as a two-level
-    aggregation (by server, day and timestamp, then by server and day), so a
-    server polled by many collectors is reduced inside each task first.
+    Each task gathers a server's distinct timestamps of a day in one row before
+    the shuffle, so it never holds a table with an entry for every reading, and
+    a server polled by many collectors is reduced inside each task first.
     """
     inv = servers.filter(F.col("servername").isNotNull()).select("period", "servername")
     g = readings.filter(F.col("servername").isNotNull()).groupBy(
         F.to_date("ts").alias("period"), "servername"
     ).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.countDistinct("ts").alias("distinct_ts"),
+        F.size(F.collect_set("ts")).cast("bigint").alias("distinct_ts"),
         F.sum("intervalinmin").alias("mm"),
     )
     g = g.join(inv, ["period", "servername"], "left_semi")
