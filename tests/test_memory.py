@@ -16,6 +16,7 @@ JOBS = {
     "unknown_reading_servers": analysis_jobs.unknown_reading_servers,
     "poll_completeness": analysis_jobs.poll_completeness,
     "overheads_by_instances": energy_jobs.overheads_by_instances,
+    "energy_by_period": analysis_jobs.energy_by_period,
 }
 
 
@@ -44,4 +45,6 @@ def test_snapshots_are_not_broadcast(spark, estate, capsys, job):
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     plan = capsys.readouterr().out
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    # Tables by country or data centre are small and may be broadcast.
+    broadcast = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "servername#" in line]
+    assert "SortMergeJoin" in plan and not broadcast
