@@ -5,9 +5,16 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from energy_ledger.operators import outages
 from energy_ledger.plans import analysis_jobs, energy_jobs
 from energy_ledger.session import FILE_FACTOR
-from energy_ledger.sources.tables import SCHEMAS
+from energy_ledger.sources.tables import SCHEMAS, load_table
+
+
+def polling_outages(spark, folder):
+    spans = outages.polled_spans(load_table(spark, "power_readings", folder))
+    return outages.polling_outages(spans, load_table(spark, "server_inventory", folder))
+
 
 JOBS = {
     "vm_energy": energy_jobs.vm_energy,
@@ -21,6 +28,7 @@ JOBS = {
     "service_energy_split": analysis_jobs.service_energy_split,
     "app_carbon_by_instances": analysis_jobs.app_carbon_by_instances,
     "app_energy_by_dc_fractions": analysis_jobs.app_energy_by_dc_fractions,
+    "polling_outages": polling_outages,
 }
 
 
